@@ -115,13 +115,15 @@ def _bounded_rows(df: DataFrame) -> list:
     return rows
 
 
-def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str) -> Profile:
+def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str, constraints=()) -> Profile:
     """Build the driver-side profile of ``profile_id`` from its layout and action tables.
 
-    Repeated rows (copies) are ignored. Raises ``ValueError`` if the profile has problems that
-    would make a run wrong or impossible; see :func:`profile_check`.
+    Repeated rows (copies) are ignored. ``constraints`` names user-written constraints the
+    profile may use beside the built-in ones. Raises ``ValueError`` if the profile has
+    problems that would make a run wrong or impossible; see :func:`profile_check`.
     """
-    problems = _bounded_rows(profile_check(layouts, actions).filter(F.col("profile_id") == profile_id))
+    problems = _bounded_rows(profile_check(layouts, actions, constraints)
+                             .filter(F.col("profile_id") == profile_id))
     if problems:
         listed = ", ".join(f"action {r.action_no}: {r.problem}" for r in problems)
         raise ValueError(f"profile {profile_id!r} cannot run: {listed}")
@@ -169,13 +171,15 @@ def profile_tables_from_yaml(spark: SparkSession, path: str, profile_id: str = "
             spark.createDataFrame(action_rows, ACTION_SCHEMA))
 
 
-def profile_check(layouts: DataFrame, actions: DataFrame) -> DataFrame:
+def profile_check(layouts: DataFrame, actions: DataFrame, constraints=()) -> DataFrame:
     """Every problem of every profile that would make a run wrong or impossible.
 
     One row per (profile_id, action_no, problem); problem is one of ``unknown_action``,
     ``unknown_constraint``, ``unknown_layout``, ``unknown_field``, ``unsupported_type``,
-    ``duplicate_mapping``. A clean profile gives no rows.
+    ``duplicate_mapping``. A clean profile gives no rows. ``constraints`` names user-written
+    constraints that are known beside the built-in ones.
     """
+    known_constraints = tuple(BUILTIN_CONSTRAINTS) + tuple(constraints)
     lay = layouts.select("profile_id", "layout", "field", "field_type").distinct()
     lay_names = lay.select("profile_id", "layout").distinct()
     act = actions.dropDuplicates(["profile_id", "action_no"])
@@ -188,7 +192,7 @@ def profile_check(layouts: DataFrame, actions: DataFrame) -> DataFrame:
     validates = act.filter(F.col("action_type") == "validate")
     short = F.element_at(F.split(F.col("constraint_name"), r"\."), -1)
     unknown_constraint = problem(
-        validates.filter(~F.coalesce(short.isin(*BUILTIN_CONSTRAINTS), F.lit(False))), "unknown_constraint")
+        validates.filter(~F.coalesce(short.isin(*known_constraints), F.lit(False))), "unknown_constraint")
 
     groupings = act.filter(F.col("action_type") == "groupBy")
     mappings = act.filter(F.col("action_type") == "mapToAvro")
