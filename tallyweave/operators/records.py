@@ -359,3 +359,14 @@ def merge_rejections(records: DataFrame, profile: Profile) -> DataFrame:
               .when(~converts, F.lit("cast_failed")))
     return (sized.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select(F.col("recordType").alias("result_name"), key, "records", "reason"))
+
+
+def validate_custom(records: DataFrame, profile: Profile, constraints: MappingABC[str, Constraint]) -> DataFrame:
+    """Apply the profile's rules where some constraints are user-written predicates.
+
+    ``constraints`` maps a constraint name (the last dotted segment used in the profile) to a
+    function of (fields map column, rule, profile) returning a boolean column; it sees the
+    whole record, so it may compare fields. A pandas_udf call may be returned as well. Null
+    counts as failure, and a name that is neither built in nor given is an error.
+    """
+    return validate_records(records, profile, constraints)

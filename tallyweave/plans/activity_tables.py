@@ -131,3 +131,29 @@ SELECT city, this_week, last_week,
        CASE WHEN last_week > 0 THEN (this_week - last_week) / last_week::DOUBLE END AS change
 FROM c
 """
+
+ACTIVITY_STATS_DEDUP_SQL = """
+WITH d AS (
+  SELECT DISTINCT event_id, user_id, city, event_type, event_ts, subject FROM activity_events
+), ev AS (
+  SELECT city, subject.type AS subject_type, coalesce(subject.id, 0) AS subject_id, event_type, user_id,
+         coalesce(event_ts, 0) AS ts
+  FROM d WHERE city IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND subject IS NOT NULL
+)
+SELECT city, subject_type, subject_id, event_type,
+       CAST(count(*) FILTER (WHERE ts > 1743465600000 - 8 * 86400000::BIGINT) AS BIGINT) AS past_week_count,
+       CAST(count(DISTINCT user_id) FILTER (WHERE ts > 1743465600000 - 8 * 86400000::BIGINT) AS BIGINT)
+         AS past_week_unique_count,
+       CAST(count(*) FILTER (WHERE ts > 1743465600000 - 31 * 86400000::BIGINT) AS BIGINT) AS past_month_count,
+       CAST(count(DISTINCT user_id) FILTER (WHERE ts > 1743465600000 - 31 * 86400000::BIGINT) AS BIGINT)
+         AS past_month_unique_count
+FROM ev GROUP BY city, subject_type, subject_id, event_type
+"""
+
+HOURLY_CITY_COUNTS_SQL = """
+SELECT city, make_timestamp((event_ts // 3600000) * 3600000 * 1000) AS window_start,
+       make_timestamp(((event_ts // 3600000) + 1) * 3600000 * 1000) AS window_end,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM activity_events WHERE city IS NOT NULL AND event_ts IS NOT NULL
+GROUP BY city, event_ts // 3600000
+"""

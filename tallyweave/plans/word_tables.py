@@ -86,3 +86,36 @@ SELECT range, letter, word, CAST(count(*) AS BIGINT) AS occurrences
 FROM routed WHERE range IS NOT NULL
 GROUP BY range, letter, word
 """
+
+DROP_EMPTY_LINES_SQL = """
+SELECT line_id, value FROM text_lines WHERE length(value) > 0
+"""
+
+TOKENIZE_WORDS_SQL = r"""
+SELECT line_id, CAST(pos AS INTEGER) AS position, words[pos] AS word
+FROM (SELECT line_id, regexp_extract_all(value, '\p{L}+') AS words FROM text_lines),
+     LATERAL (SELECT unnest(range(1, len(words) + 1)) AS pos)
+"""
+
+ROUTE_LETTER_RANGES_SQL = r"""
+WITH t AS (
+  SELECT line_id, CAST(pos AS INTEGER) AS position, words[pos] AS word
+  FROM (SELECT line_id, regexp_extract_all(value, '\p{L}+') AS words FROM text_lines),
+       LATERAL (SELECT unnest(range(1, len(words) + 1)) AS pos)
+), r AS (
+  SELECT *, CASE WHEN regexp_full_match(substr(word, 1, 1), '[A-Ha-h]') THEN 'wordsFromAToH'
+                 WHEN regexp_full_match(substr(word, 1, 1), '[I-Qi-q]') THEN 'wordsFromIToQ'
+                 WHEN regexp_full_match(substr(word, 1, 1), '[R-Zr-z]') THEN 'wordsFromRToZ' END AS range
+  FROM t
+)
+SELECT line_id, position, word, range FROM r WHERE range IS NOT NULL
+"""
+
+FILTER_BY_PATTERN_SQL = r"""
+WITH t AS (
+  SELECT line_id, CAST(pos AS INTEGER) AS position, words[pos] AS word
+  FROM (SELECT line_id, regexp_extract_all(value, '\p{L}+') AS words FROM text_lines),
+       LATERAL (SELECT unnest(range(1, len(words) + 1)) AS pos)
+)
+SELECT line_id, position, word FROM t WHERE regexp_full_match(word, '[A-Ha-h]\p{L}*')
+"""
