@@ -57,6 +57,8 @@ BUILTIN_CONSTRAINTS: dict[str, Constraint] = {
 
 def rule_passes(rule: Rule, profile: Profile, constraints: MappingABC[str, Constraint] | None = None) -> Column:
     """Pass condition of one rule: true for records of other types."""
+    if rule.record_type is None:
+        return F.lit(True)
     known = {**BUILTIN_CONSTRAINTS, **(constraints or {})}
     if rule.constraint not in known:
         raise ValueError(f"unknown constraint {rule.constraint!r} in action {rule.action_no}")

@@ -82,7 +82,7 @@ def read_targets(spark: SparkSession, output: str, profile: Profile) -> DataFram
 
 def record_preparation_job_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the preparation job on the tables of ``tables_dir`` and read its targets back."""
-    prof = table_profile(spark, tables_dir)
+    prof = table_profile(spark, tables_dir, strict=True)
     out = scratch_path(spark, "record-preparation")
     record_preparation_job(spark, f"{tables_dir.rstrip('/')}/tagged_lines.parquet", out, prof)
     return read_targets(spark, out, prof).select(*PREPARED_COLUMNS)
@@ -147,7 +147,7 @@ def prepared_targets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepare the old half of the extracts, fold in the new half, and read the result."""
     from tallyweave.plans.event_jobs import split_by_source_file
 
-    prof = table_profile(spark, tables_dir)
+    prof = table_profile(spark, tables_dir, strict=True)
     root = scratch_path(spark, "prepared-targets")
     old, new = split_by_source_file(read_table(spark, tables_dir, "tagged_lines"))
     apply_record_load(spark, old, prof, root, 0)

@@ -15,9 +15,15 @@ from tallyweave.sources.profile import Grouping, Profile, load_profile, profile_
 MAIN = "main"
 
 
-def profile(spark: SparkSession, tables_dir: str, profile_id: str = MAIN, constraints=()) -> Profile:
+def profile(spark: SparkSession, tables_dir: str, profile_id: str = MAIN, constraints=(),
+            strict: bool = False) -> Profile:
+    """The profile of the two profile tables of ``tables_dir``.
+
+    Step-by-step queries load it leniently (a rule that names no layout applies to no
+    record); jobs pass ``strict=True`` so a faulty profile stops them before any data is read.
+    """
     return load_profile(read_table(spark, tables_dir, "prep_layouts"),
-                        read_table(spark, tables_dir, "prep_actions"), profile_id, constraints)
+                        read_table(spark, tables_dir, "prep_actions"), profile_id, constraints, strict)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,15 +115,20 @@ def _bounded_rows(df: DataFrame) -> list:
     return rows
 
 
-def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str, constraints=()) -> Profile:
+def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str, constraints=(),
+                 strict: bool = True) -> Profile:
     """Build the driver-side profile of ``profile_id`` from its layout and action tables.
 
     Repeated rows (copies) are ignored. ``constraints`` names user-written constraints the
-    profile may use beside the built-in ones. Raises ``ValueError`` if the profile has
-    problems that would make a run wrong or impossible; see :func:`profile_check`.
+    profile may use beside the built-in ones. With ``strict`` (the default, used by jobs),
+    raises ``ValueError`` if the profile has problems that would make a run wrong or
+    impossible (see :func:`profile_check`); otherwise such actions are loaded as they are and
+    a rule naming no layout applies to no record.
     """
-    problems = _bounded_rows(profile_check(layouts, actions, constraints)
-                             .filter(F.col("profile_id") == profile_id))
+    problems = []
+    if strict:
+        problems = _bounded_rows(profile_check(layouts, actions, constraints)
+                                 .filter(F.col("profile_id") == profile_id))
     if problems:
         listed = ", ".join(f"action {r.action_no}: {r.problem}" for r in problems)
         raise ValueError(f"profile {profile_id!r} cannot run: {listed}")

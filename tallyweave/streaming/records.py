@@ -28,7 +28,7 @@ def record_merge_stream(spark: SparkSession, source: str, profile: Profile, root
 
 
 def streaming_record_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prof = table_profile(spark, tables_dir)
+    prof = table_profile(spark, tables_dir, strict=True)
     root = scratch_path(spark, "stream-records")
     record_merge_stream(spark, table_path(tables_dir, "tagged_lines"), prof, root)
     return current_targets(spark, root).select(*PREPARED_COLUMNS)
