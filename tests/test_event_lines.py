@@ -140,3 +140,19 @@ def test_daily_backfill_matches_single_day_statistics(spark):
         expected = ev.activity_stats(events, as_of).filter(F.col("past_month_count") > 0)
         got = daily.filter(F.col("as_of") == as_of).drop("as_of")
         assert_same_rows(rows_of(got), rows_of(expected))
+
+
+def test_backfill_resumes_at_first_missing_day(spark, scratch):
+    source = tables("sf0.001") + "/activity_events.parquet"
+    first = 1_742_860_800_000
+    out = f"{scratch}/daily"
+    ej.daily_summary_backfill_job(spark, source, out, first, first + 2 * DAY_MS)
+    written = sorted(os.listdir(out + "/_done"))
+    assert written == [str(first + i * DAY_MS) for i in range(3)]
+    ej.daily_summary_backfill_job(spark, source, out, first, first + 6 * DAY_MS, days_per_pass=2)
+    resumed = spark.read.parquet(out)
+    events = ev.event_rows(spark.read.parquet(source))
+    expected = ej.daily_statistics(events, first, first + 6 * DAY_MS)
+    assert_same_rows(rows_of(resumed.select(F.col("as_of").cast("bigint").alias("as_of"), *ev.GROUP_KEYS,
+                                            "past_week_count", "past_week_unique_count", "past_month_count",
+                                            "past_month_unique_count")), rows_of(expected))
