@@ -147,7 +147,7 @@ def test_backfill_resumes_at_first_missing_day(spark, scratch):
     first = 1_742_860_800_000
     out = f"{scratch}/daily"
     ej.daily_summary_backfill_job(spark, source, out, first, first + 2 * DAY_MS)
-    written = sorted(os.listdir(out + "/_done"))
+    written = sorted(n for n in os.listdir(out + "/_done") if not n.startswith("."))
     assert written == [str(first + i * DAY_MS) for i in range(3)]
     ej.daily_summary_backfill_job(spark, source, out, first, first + 6 * DAY_MS, days_per_pass=2)
     resumed = spark.read.parquet(out)
