@@ -53,18 +53,28 @@ def record_preparation_job(spark: SparkSession, input_path: str, output: str, pr
     validated = sinks.debug_tap(rec.validate_records(parsed, profile, constraints), debug_path, "validated_records")
     composites = rec.union_composites(validated, profile).persist(StorageLevel.MEMORY_AND_DISK)
     composites = sinks.debug_tap(composites, debug_path, "grouped_records")
+    write_avro_by_layout(composites, profile, output, on_error, rejected)
+    composites.unpersist()
+
+
+def write_avro_by_layout(composites: DataFrame, profile: Profile, output: str, on_error: str = "drop",
+                         rejected: str | None = None) -> None:
+    """Send each composite record type to its mapping's target, each with its own nested schema.
+
+    Targets go to ``<output>/<target name>`` with the schema as ``.avsc`` beside them; with
+    ``on_error='drop'``, composites that cannot be typed go to ``<rejected>/<target name>``.
+    The caller should persist ``composites`` when the profile has several mappings.
+    """
     key = composites.columns[1]
     for m in profile.mappings:
-        structs, ok = rec.nest_columns(profile, m)
-        src = composites.filter(F.col("recordType") == F.lit(m.source_layout)).withColumn("_ok", ok)
-        if on_error == "drop":
-            (src.filter(~F.col("_ok")).select("recordType", key, "fields")
-             .write.mode("overwrite").parquet(f"{rejected}/{m.target_name}"))
+        _, ok = rec.nest_columns(profile, m)
+        if on_error == "drop" and rejected:
+            (composites.filter(F.col("recordType") == F.lit(m.source_layout)).filter(~ok)
+             .select("recordType", key, "fields").write.mode("overwrite").parquet(f"{rejected}/{m.target_name}"))
         nested = rec.nest_records(composites, profile, m, key, on_error=on_error).drop(key)
         sinks.write_avro(nested, f"{output.rstrip('/')}/{m.target_name}", rec.target_struct_type(profile, m),
                          record_name=m.target_name.split(".")[0],
                          schema_path=f"{output.rstrip('/')}/{m.target_name}.avsc")
-    composites.unpersist()
 
 
 def read_targets(spark: SparkSession, output: str, profile: Profile) -> DataFrame:

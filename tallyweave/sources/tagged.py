@@ -35,9 +35,20 @@ def _split(lines: DataFrame, profile: Profile) -> DataFrame:
             .withColumn("_nvalues", F.size("_tokens") - 1))
 
 
-def parse_tagged_lines(lines: DataFrame, profile: Profile) -> DataFrame:
-    """Tagged records: ``line_id``, ``recordType``, ``fields`` (map of text) and ``raw``."""
+def parse_tagged_lines(lines: DataFrame, profile: Profile, on_error: str = "drop") -> DataFrame:
+    """Tagged records: ``line_id``, ``recordType``, ``fields`` (map of text) and ``raw``.
+
+    A line with more values than its layout has fields is left out with ``on_error='drop'``
+    (see :func:`tagged_line_errors`) and stops the job with ``'fail'``.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     split = _split(lines, profile)
+    if on_error == "fail":
+        surplus = F.col("_names").isNotNull() & (F.col("_nvalues") > F.size("_names"))
+        split = split.filter(F.when(surplus, F.raise_error(F.concat(F.lit("surplus values in line: "),
+                                                                    F.substring("value", 1, 200))))
+                             .otherwise(F.lit(True)))
     n = F.least(F.col("_nvalues"), F.size("_names"))
     values = F.transform(F.slice(F.col("_tokens"), 2, F.greatest(n, F.lit(0))), control_trim)
     fields = F.map_from_arrays(F.slice(F.col("_names"), 1, F.greatest(n, F.lit(0))), values)

@@ -156,3 +156,12 @@ def test_backfill_resumes_at_first_missing_day(spark, scratch):
     assert_same_rows(rows_of(resumed.select(F.col("as_of").cast("bigint").alias("as_of"), *ev.GROUP_KEYS,
                                             "past_week_count", "past_week_unique_count", "past_month_count",
                                             "past_month_unique_count")), rows_of(expected))
+
+
+def test_fail_mode_stops_on_a_bad_line(spark):
+    import pytest
+
+    lines = _lines(spark, GOOD[:2] + ['{"id":1,"userId":"u1"'])
+    with pytest.raises(Exception, match="malformed"):
+        json_events.parse_event_lines(lines, on_error="fail").collect()
+    assert json_events.parse_event_lines(_lines(spark, GOOD), on_error="fail").count() == len(GOOD)

@@ -203,3 +203,8 @@ def test_custom_constraint(spark, extract, main_profile):
     assert kept == {101}
     with pytest.raises(ValueError):
         rec.validate_records(tagged.parse_tagged_lines(lines, profile), profile)
+
+
+def test_surplus_values_fail_when_asked(spark, extract, main_profile):
+    with pytest.raises(Exception, match="surplus"):
+        tagged.parse_tagged_lines(extract, main_profile, on_error="fail").collect()
