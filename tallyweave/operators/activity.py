@@ -5,8 +5,8 @@ These read raw ``activity_events`` rows (``event_id``, ``user_id``, ``city``, ``
 
 Scale notes. Identity columns are grouped directly, nulls equal to nulls, so repeated
 deliveries collapse in map-side partial aggregation. Distinct counts are done as two
-aggregations instead of ``count(DISTINCT)``. Sessions are cut per user and UTC day first
-(bounded, parallel windows) and the day pieces are then merged per user, so one very active
+aggregations instead of ``count(DISTINCT)``. Sessions are cut per user and hour first
+(bounded, parallel windows) and the pieces are then merged per user, so one very active
 user never has to be sorted as a whole in one task.
 """
 
@@ -80,19 +80,20 @@ def user_activity_profile(raw: DataFrame) -> DataFrame:
             .select("user_id", "events", "cities", "subjects", "first_event_ts", "last_event_ts"))
 
 
-def session_pieces(rows: DataFrame, gap_ms: int) -> DataFrame:
-    """Sessions cut within each (user, UTC day): ``user_id, start, end, events, cities_seen``.
+def session_pieces(rows: DataFrame, gap_ms: int, piece_ms: int = HOUR_MS) -> DataFrame:
+    """Sessions cut within each (user, time slice): ``user_id, start, end, events, cities_seen``.
 
-    Input columns: ``user_id``, ``event_ts``, ``city``. Pieces of one user are disjoint in
-    time; a real session is one piece or a run of pieces from consecutive days.
+    Input columns: ``user_id``, ``event_ts``, ``city``. Slices are ``piece_ms`` long (an hour),
+    so even a user with a large share of all rows is sorted in many small tasks. Pieces of
+    one user are disjoint in time; a real session is one piece or a run of pieces.
     """
-    day = F.floor(F.col("event_ts") / F.lit(DAY_MS))
-    w = Window.partitionBy("user_id", "_day").orderBy("event_ts")
+    time_slice = F.floor(F.col("event_ts") / F.lit(piece_ms))
+    w = Window.partitionBy("user_id", "_slice").orderBy("event_ts")
     prev = F.lag("event_ts").over(w)
-    starts = rows.withColumn("_day", day).withColumn(
+    starts = rows.withColumn("_slice", time_slice).withColumn(
         "_new", F.when(prev.isNull() | (F.col("event_ts") - prev > gap_ms), 1).otherwise(0))
     pieces = starts.withColumn("_piece", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (pieces.groupBy("user_id", "_day", "_piece")
+    return (pieces.groupBy("user_id", "_slice", "_piece")
             .agg(F.min("event_ts").alias("start"), F.max("event_ts").alias("end"),
                  F.count(F.lit(1)).alias("events"), F.collect_set("city").alias("cities_seen"))
             .select("user_id", "start", "end", "events", "cities_seen"))
