@@ -144,3 +144,148 @@ def record_preparation(spark: SparkSession, tables_dir: str) -> DataFrame:
     prof = profile(spark, tables_dir)
     composites = rec.union_composites(_validated(spark, tables_dir, prof), prof)
     return prepared_rows(composites, prof)
+
+
+# Reference SQL (DuckDB dialect) over ``tagged_lines`` and the profile tables, profile 'main'.
+# Lines are split at commas after trailing commas are cut; values are stripped of characters
+# up to U+0020; the tag picks the layout whose fields name the values in position order.
+_TOKENS_SQL = r"""
+WITH lay AS (
+  SELECT layout, list(field ORDER BY position) AS names
+  FROM (SELECT DISTINCT layout, position, field FROM prep_layouts WHERE profile_id = 'main')
+  GROUP BY layout
+), tok AS (
+  SELECT line_id, source_file, line_no, value,
+         string_split(regexp_replace(value, ',+$', ''), ',') AS t
+  FROM tagged_lines
+), tagged AS (
+  SELECT tok.*, t[1] AS tag, len(t) - 1 AS n, lay.names
+  FROM tok JOIN lay ON lay.layout = t[1]
+), parsed AS (
+  SELECT line_id, tag AS recordType,
+         map_from_entries(list_transform(range(1, n + 1), lambda i: struct_pack(
+             k := names[i], v := regexp_replace(t[i + 1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')))) AS fields,
+         value AS raw
+  FROM tagged WHERE n <= len(names)
+)
+"""
+
+PARSE_TAGGED_LINES_SQL = _TOKENS_SQL + "SELECT * FROM parsed"
+
+TAGGED_LINE_ERRORS_SQL = _TOKENS_SQL + """
+SELECT line_id, source_file, line_no, tag AS recordType, CAST(n AS INTEGER) AS "values",
+       CAST(len(names) AS INTEGER) AS expected
+FROM tagged WHERE n > len(names)
+"""
+
+FILTER_RECORD_TYPES_SQL = _TOKENS_SQL + "SELECT * FROM parsed WHERE recordType IN ('USER', 'ACCOUNT')"
+
+_NON_NULL = "(fields[{f}] IS NOT NULL AND fields[{f}] NOT IN ('', 'null'))"
+_POSITIVE = ("(coalesce(regexp_full_match(fields[{f}], '\\+?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false)"
+             " AND coalesce(regexp_matches(fields[{f}], '^[^eE]*[1-9]'), false))")
+
+CHECK_NON_NULL_SQL = _TOKENS_SQL + (
+    "SELECT * FROM parsed WHERE recordType <> 'USER' OR " + _NON_NULL.format(f="'name'"))
+
+CHECK_POSITIVE_SQL = _TOKENS_SQL + (
+    "SELECT * FROM parsed WHERE recordType <> 'ACCOUNT' OR " + _POSITIVE.format(f="'balance'"))
+
+# The eight rules of profile 'main', written out: non-null USER accountId and name, positive
+# USER age, non-null ACCOUNT accountId and enabled, positive ACCOUNT balance, non-null COMPANY
+# accountId and brand.
+_MAIN_VALID = ("(recordType <> 'USER' OR (" + _NON_NULL.format(f="'accountId'") + " AND "
+               + _NON_NULL.format(f="'name'") + " AND " + _POSITIVE.format(f="'age'") + "))"
+               " AND (recordType <> 'ACCOUNT' OR (" + _NON_NULL.format(f="'accountId'") + " AND "
+               + _NON_NULL.format(f="'enabled'") + " AND " + _POSITIVE.format(f="'balance'") + "))"
+               " AND (recordType <> 'COMPANY' OR (" + _NON_NULL.format(f="'accountId'") + " AND "
+               + _NON_NULL.format(f="'brand'") + "))")
+
+VALIDATE_RECORDS_SQL = _TOKENS_SQL + "SELECT * FROM parsed WHERE " + _MAIN_VALID
+
+ACCOUNT_COMPLETENESS_SQL = _TOKENS_SQL + """
+SELECT fields['accountId'] AS accountId,
+       CAST(count(*) FILTER (WHERE recordType = 'USER') AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE recordType = 'ACCOUNT') AS BIGINT) AS accounts,
+       CAST(count(*) FILTER (WHERE recordType = 'COMPANY') AS BIGINT) AS companies,
+       CAST(count(*) FILTER (WHERE """ + _MAIN_VALID + """) AS BIGINT) AS valid
+FROM parsed WHERE fields['accountId'] IS NOT NULL
+GROUP BY fields['accountId']
+"""
+
+_RULES = [(1, "USER", "accountId", "NonNullConstraint"), (2, "USER", "age", "PositiveConstraint"),
+          (3, "USER", "name", "NonNullConstraint"), (4, "ACCOUNT", "accountId", "NonNullConstraint"),
+          (5, "ACCOUNT", "balance", "PositiveConstraint"), (6, "ACCOUNT", "enabled", "NonNullConstraint"),
+          (7, "COMPANY", "accountId", "NonNullConstraint"), (8, "COMPANY", "brand", "NonNullConstraint")]
+
+VALIDATION_RULE_REPORT_SQL = _TOKENS_SQL + "\nUNION ALL\n".join(
+    f"SELECT {no} AS action_no, '{rtype}' AS record_type, '{fname}' AS field, '{cname}' AS \"constraint\", "
+    f"CAST(count(*) FILTER (WHERE recordType = '{rtype}') AS BIGINT) AS checked, "
+    f"CAST(count(*) FILTER (WHERE recordType = '{rtype}' AND NOT "
+    f"{(_NON_NULL if cname == 'NonNullConstraint' else _POSITIVE).format(f=repr(fname))}) AS BIGINT) AS failed "
+    f"FROM parsed"
+    for no, rtype, fname, cname in _RULES)
+
+# Merge, typing and nesting of profile 'main' in DuckDB: validated records grouped by their
+# accountId text; a key is kept when its group has exactly as many records as types listed;
+# per field the value of the first record (type position, then raw) that holds it wins.
+_USER_ACCOUNT_FIELDS = ("accountId", "name", "age", "description", "enabled", "balance")
+_EMPLOYEE_FIELDS = _USER_ACCOUNT_FIELDS + ("country", "brand")
+
+
+def _merge_sql(result: str, types: tuple, names: tuple) -> str:
+    rank = "CASE recordType " + " ".join(f"WHEN '{t}' THEN {i + 1}" for i, t in enumerate(types)) + " END"
+    member = "recordType IN (" + ", ".join(f"'{t}'" for t in types) + ")"
+    values = ", ".join(
+        f"struct_pack(k := '{n}', v := arg_min(fields['{n}'], struct_pack(r := {rank}, w := raw)) "
+        f"FILTER (WHERE fields['{n}'] IS NOT NULL))" for n in names)
+    return (f"SELECT '{result}' AS recordType, fields['accountId'] AS accountId, "
+            f"map_from_entries(list_filter([{values}], lambda e: e.v IS NOT NULL)) AS fields "
+            f"FROM valid WHERE {member} AND fields['accountId'] IS NOT NULL "
+            f"GROUP BY fields['accountId'] HAVING count(*) = {len(types)}")
+
+
+_VALID_SQL = _TOKENS_SQL + ", valid AS (SELECT * FROM parsed WHERE " + _MAIN_VALID + ")\n"
+
+COGROUP_EXACT_SQL = _VALID_SQL + """
+SELECT fields['accountId'] AS accountId,
+       list(struct_pack(recordType := recordType, raw := raw)
+            ORDER BY CASE recordType WHEN 'USER' THEN 1 ELSE 2 END, raw) AS records
+FROM valid WHERE recordType IN ('USER', 'ACCOUNT') AND fields['accountId'] IS NOT NULL
+GROUP BY fields['accountId'] HAVING count(*) = 2
+"""
+
+MERGE_RECORDS_SQL = (_VALID_SQL + "SELECT accountId, recordType, fields FROM ("
+                     + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS) + ")")
+
+UNION_COMPOSITES_SQL = (_VALID_SQL + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS)
+                        + "\nUNION ALL\n" + _merge_sql("EMPLOYEE", ("USER", "ACCOUNT", "COMPANY"), _EMPLOYEE_FIELDS))
+
+# Typed value of a text field: a long is an optional sign and ASCII digits within range; a
+# boolean is true only for 'true' in any case; absent text fails every type but boolean.
+_LONG = "CASE WHEN regexp_full_match(fields['{f}'], '[+-]?[0-9]+') THEN TRY_CAST(fields['{f}'] AS BIGINT) END"
+_BOOL = "coalesce(lower(fields['{f}']) = 'true', false)"
+
+CAST_FIELDS_SQL = (_VALID_SQL + ", comp AS (" + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS)
+                   + "), typed AS (SELECT fields['name'] AS name, " + _LONG.format(f="age") + " AS age, "
+                   "fields['accountId'] AS accountId, fields['description'] AS description, "
+                   + _LONG.format(f="balance") + " AS balance, " + _BOOL.format(f="enabled") + " AS enabled "
+                   "FROM comp) SELECT * FROM typed WHERE name IS NOT NULL AND age IS NOT NULL "
+                   "AND accountId IS NOT NULL AND description IS NOT NULL AND balance IS NOT NULL")
+
+_NESTED = ("struct_pack(name := fields['name'], age := " + _LONG.format(f="age") + ") AS \"User\", "
+           "struct_pack(accountId := fields['accountId'], description := fields['description'], balance := "
+           + _LONG.format(f="balance") + ", enabled := " + _BOOL.format(f="enabled") + ") AS \"Account\"")
+_NESTED_OK = ("fields['name'] IS NOT NULL AND (" + _LONG.format(f="age") + ") IS NOT NULL AND "
+              "fields['accountId'] IS NOT NULL AND fields['description'] IS NOT NULL AND ("
+              + _LONG.format(f="balance") + ") IS NOT NULL")
+
+NEST_RECORDS_SQL = (_VALID_SQL + ", comp AS (" + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS)
+                    + ") SELECT accountId, " + _NESTED + " FROM comp WHERE " + _NESTED_OK)
+
+RECORD_PREPARATION_SQL = (
+    _VALID_SQL + ", ua AS (" + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS)
+    + "), emp AS (" + _merge_sql("EMPLOYEE", ("USER", "ACCOUNT", "COMPANY"), _EMPLOYEE_FIELDS) + ")\n"
+    "SELECT 'CreditFile.avro' AS target, accountId, " + _NESTED + ", NULL AS \"Company\" FROM ua WHERE " + _NESTED_OK
+    + "\nUNION ALL\nSELECT 'CorporateData.avro' AS target, accountId, " + _NESTED
+    + ", struct_pack(country := fields['country'], brand := fields['brand']) AS \"Company\" FROM emp WHERE "
+    + _NESTED_OK + " AND fields['country'] IS NOT NULL AND fields['brand'] IS NOT NULL")
