@@ -6,11 +6,15 @@ import pytest
 
 from conftest import assert_same_rows, duck, rows_of, tables
 from tallyweave.plans import activity_tables as at
+from tallyweave.plans import event_jobs as ej
 from tallyweave.plans import event_tables as et
 from tallyweave.plans import record_tables as rt
 from tallyweave.plans import word_tables as wt
 
 PAIRS = [
+    (ej.parse_event_lines, ej.PARSE_EVENT_LINES_SQL),
+    (ej.event_line_errors, ej.EVENT_LINE_ERRORS_SQL),
+    (ej.ingest_file_audit, ej.INGEST_FILE_AUDIT_SQL),
     (et.activity_stats_horizons, et.ACTIVITY_STATS_HORIZONS_SQL),
     (et.split_event, et.SPLIT_EVENT_SQL),
     (et.filter_lookback, et.FILTER_LOOKBACK_SQL),
