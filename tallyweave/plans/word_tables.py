@@ -119,3 +119,24 @@ WITH t AS (
 )
 SELECT line_id, position, word FROM t WHERE regexp_full_match(word, '[A-Ha-h]\p{L}*')
 """
+
+_LETTER_GROUPS_SQL = _ROUTED_WORDS_SQL + """
+, groups AS (
+  SELECT range, letter, list(word ORDER BY word) AS words FROM routed WHERE range IS NOT NULL GROUP BY range, letter
+)
+"""
+
+GROUP_WORDS_BY_LETTER_SQL = _LETTER_GROUPS_SQL + "SELECT range, letter, words FROM groups"
+
+COMBINE_LETTER_MAPS_SQL = _LETTER_GROUPS_SQL + """
+SELECT range, map_from_entries(list(struct_pack(k := letter, v := words))) AS words FROM groups GROUP BY range
+"""
+
+WORD_INDEX_SQL = _LETTER_GROUPS_SQL + """
+, maps AS (
+  SELECT range, map_from_entries(list(struct_pack(k := letter, v := words))) AS m FROM groups GROUP BY range
+)
+SELECT coalesce((SELECT m FROM maps WHERE range = 'wordsFromAToH'), MAP {}) AS wordsFromAToH,
+       coalesce((SELECT m FROM maps WHERE range = 'wordsFromIToQ'), MAP {}) AS wordsFromIToQ,
+       coalesce((SELECT m FROM maps WHERE range = 'wordsFromRToZ'), MAP {}) AS wordsFromRToZ
+"""

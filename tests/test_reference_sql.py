@@ -9,9 +9,20 @@ from tallyweave.plans import activity_tables as at
 from tallyweave.plans import event_jobs as ej
 from tallyweave.plans import event_tables as et
 from tallyweave.plans import record_tables as rt
+from tallyweave.plans import word_jobs as wj
 from tallyweave.plans import word_tables as wt
 
 PAIRS = [
+    (et.subject_statistics, et.SUBJECT_STATISTICS_SQL),
+    (et.group_events_by_city, et.GROUP_EVENTS_BY_CITY_SQL),
+    (et.group_events_by_subject, et.GROUP_EVENTS_BY_SUBJECT_SQL),
+    (et.city_report, et.CITY_REPORT_SQL),
+    (ej.activity_summary, et.ACTIVITY_SUMMARY_SQL),
+    (ej.event_summary, ej.EVENT_SUMMARY_SQL),
+    (ej.event_report, ej.EVENT_REPORT_SQL),
+    (wt.group_words_by_letter, wt.GROUP_WORDS_BY_LETTER_SQL),
+    (wt.combine_letter_maps, wt.COMBINE_LETTER_MAPS_SQL),
+    (wj.word_index, wt.WORD_INDEX_SQL),
     (ej.parse_event_lines, ej.PARSE_EVENT_LINES_SQL),
     (ej.event_line_errors, ej.EVENT_LINE_ERRORS_SQL),
     (ej.ingest_file_audit, ej.INGEST_FILE_AUDIT_SQL),
@@ -66,3 +77,8 @@ RECORD_PAIRS = [
 @pytest.mark.parametrize("query,sql", RECORD_PAIRS, ids=[q.__name__ for q, _ in RECORD_PAIRS])
 def test_record_query_matches_reference_sql(spark, query, sql):
     assert_same_rows(rows_of(query(spark, tables("sf0.01"))), duck(sql, tables("sf0.01")))
+
+
+def test_daily_backfill_matches_reference_sql(spark):
+    assert_same_rows(rows_of(ej.daily_summary_backfill(spark, tables("sf0.01"))),
+                     duck(et.DAILY_SUMMARY_BACKFILL_SQL, tables("sf0.01")))
