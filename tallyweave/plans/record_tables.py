@@ -289,3 +289,95 @@ RECORD_PREPARATION_SQL = (
     + "\nUNION ALL\nSELECT 'CorporateData.avro' AS target, accountId, " + _NESTED
     + ", struct_pack(country := fields['country'], brand := fields['brand']) AS \"Company\" FROM emp WHERE "
     + _NESTED_OK + " AND fields['country'] IS NOT NULL AND fields['brand'] IS NOT NULL")
+
+
+def _sizes_sql(result: str, types: tuple) -> str:
+    member = "recordType IN (" + ", ".join(f"'{t}'" for t in types) + ")"
+    return (f"SELECT '{result}' AS result_name, fields['accountId'] AS accountId, CAST(count(*) AS BIGINT) AS records "
+            f"FROM valid WHERE {member} AND fields['accountId'] IS NOT NULL GROUP BY fields['accountId']")
+
+
+MERGE_REJECTIONS_SQL = (
+    _VALID_SQL + ", sizes AS (" + _sizes_sql("USER_ACCOUNT", ("USER", "ACCOUNT")) + " UNION ALL "
+    + _sizes_sql("EMPLOYEE", ("USER", "ACCOUNT", "COMPANY")) + "), ua AS ("
+    + _merge_sql("USER_ACCOUNT", ("USER", "ACCOUNT"), _USER_ACCOUNT_FIELDS) + "), emp AS ("
+    + _merge_sql("EMPLOYEE", ("USER", "ACCOUNT", "COMPANY"), _EMPLOYEE_FIELDS) + "), typed AS ("
+    "SELECT 'USER_ACCOUNT' AS result_name, accountId FROM ua WHERE " + _NESTED_OK
+    + " UNION ALL SELECT 'EMPLOYEE', accountId FROM emp WHERE " + _NESTED_OK
+    + " AND fields['country'] IS NOT NULL AND fields['brand'] IS NOT NULL)\n"
+    """SELECT s.result_name, s.accountId, s.records,
+       CASE WHEN s.records < (CASE s.result_name WHEN 'USER_ACCOUNT' THEN 2 ELSE 3 END) THEN 'too_few'
+            WHEN s.records > (CASE s.result_name WHEN 'USER_ACCOUNT' THEN 2 ELSE 3 END) THEN 'too_many'
+            ELSE 'cast_failed' END AS reason
+FROM sizes s LEFT JOIN typed t ON t.result_name = s.result_name AND t.accountId = s.accountId
+WHERE t.accountId IS NULL
+""")
+
+PROFILE_CHECK_SQL = """
+WITH lay AS (SELECT DISTINCT profile_id, layout, field, field_type FROM prep_layouts),
+names AS (SELECT DISTINCT profile_id, layout FROM lay),
+act AS (SELECT DISTINCT ON (profile_id, action_no) * FROM prep_actions),
+entries AS (
+  SELECT profile_id, action_no, source_layout, m.field AS field, upper(split_part(m.source, '.', 1)) AS layout
+  FROM (SELECT *, unnest(mapping) AS m FROM act WHERE action_type = 'mapToAvro')
+),
+refs AS (
+  SELECT profile_id, action_no, record_type AS layout FROM act WHERE action_type = 'validate'
+  UNION ALL SELECT profile_id, action_no, unnest(record_types) FROM act WHERE action_type = 'groupBy'
+  UNION ALL SELECT profile_id, action_no, source_layout FROM act WHERE action_type = 'mapToAvro'
+  UNION ALL SELECT profile_id, action_no, layout FROM entries WHERE field IS NOT NULL
+),
+field_refs AS (
+  SELECT profile_id, action_no, record_type AS layout, field FROM act WHERE action_type = 'validate'
+  UNION ALL SELECT profile_id, action_no, unnest(record_types), grouping_key FROM act WHERE action_type = 'groupBy'
+),
+problems AS (
+  SELECT profile_id, action_no, 'unknown_action' AS problem FROM act
+  WHERE action_type IS NULL OR action_type NOT IN ('validate', 'groupBy', 'mapToAvro')
+  UNION ALL
+  SELECT profile_id, action_no, 'unknown_constraint' FROM act
+  WHERE action_type = 'validate' AND coalesce(string_split(constraint_name, '.')[-1], '')
+        NOT IN ('NonNullConstraint', 'PositiveConstraint')
+  UNION ALL
+  SELECT r.profile_id, r.action_no, 'unknown_layout' FROM refs r
+  LEFT JOIN names n ON n.profile_id = r.profile_id AND n.layout = r.layout WHERE n.layout IS NULL
+  UNION ALL
+  SELECT f.profile_id, f.action_no, 'unknown_field' FROM field_refs f
+  JOIN names n ON n.profile_id = f.profile_id AND n.layout = f.layout
+  LEFT JOIN lay l ON l.profile_id = f.profile_id AND l.layout = f.layout AND l.field = f.field
+  WHERE l.field IS NULL
+  UNION ALL
+  SELECT e.profile_id, e.action_no, 'unsupported_type' FROM entries e
+  JOIN lay l ON l.profile_id = e.profile_id AND l.layout = e.layout AND l.field = e.field
+  WHERE l.field_type NOT IN ('string', 'byte', 'short', 'int', 'long', 'float', 'double', 'boolean')
+  UNION ALL
+  SELECT profile_id, action_no, 'duplicate_mapping' FROM (
+    SELECT profile_id, action_no, min(action_no) OVER (PARTITION BY profile_id, source_layout) AS first_no
+    FROM act WHERE action_type = 'mapToAvro') WHERE action_no > first_no
+)
+SELECT DISTINCT profile_id, CAST(action_no AS INTEGER) AS action_no, problem FROM problems
+"""
+
+TARGET_SCHEMAS_SQL = """
+WITH act AS (SELECT DISTINCT ON (action_no) * FROM prep_actions WHERE profile_id = 'main'),
+lay AS (SELECT DISTINCT layout, field, field_type FROM prep_layouts WHERE profile_id = 'main'),
+entries AS (
+  SELECT target_name, pos, mapping[pos].field AS field, split_part(mapping[pos].source, '.', 1) AS prefix
+  FROM (SELECT target_name, mapping, unnest(range(1, len(mapping) + 1)) AS pos FROM act
+        WHERE action_type = 'mapToAvro')
+),
+named AS (
+  SELECT e.*, upper(substr(prefix, 1, 1)) || substr(prefix, 2) AS entity,
+         min(pos) OVER (PARTITION BY target_name, prefix) AS first_pos
+  FROM entries e
+),
+typed AS (
+  SELECT n.*, l.field_type FROM named n JOIN lay l ON l.layout = upper(n.prefix) AND l.field = n.field
+)
+SELECT target_name, entity,
+       CAST(dense_rank() OVER (PARTITION BY target_name ORDER BY first_pos) AS INTEGER) AS entity_no,
+       field, CAST(row_number() OVER (PARTITION BY target_name, entity ORDER BY pos) AS INTEGER) AS field_no,
+       CASE field_type WHEN 'byte' THEN 'tinyint' WHEN 'short' THEN 'smallint' WHEN 'long' THEN 'bigint'
+            ELSE field_type END AS type
+FROM typed
+"""

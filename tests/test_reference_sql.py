@@ -71,6 +71,9 @@ RECORD_PAIRS = [
     (rt.cast_fields, rt.CAST_FIELDS_SQL),
     (rt.nest_records, rt.NEST_RECORDS_SQL),
     (rt.record_preparation, rt.RECORD_PREPARATION_SQL),
+    (rt.merge_rejections, rt.MERGE_REJECTIONS_SQL),
+    (rt.profile_check, rt.PROFILE_CHECK_SQL),
+    (rt.target_schemas, rt.TARGET_SCHEMAS_SQL),
 ]
 
 
