@@ -28,8 +28,8 @@ def _layout_names(profile: Profile) -> Column:
 
 def _split(lines: DataFrame, profile: Profile) -> DataFrame:
     tokens = F.split(F.regexp_replace(F.col("value"), ",+$", ""), ",", -1)
-    return (lines
-            .withColumn("_tokens", tokens)
+    # Produced by a generator so the regex split runs once per line, not once per use.
+    return (lines.select("*", F.inline(F.array(F.struct(tokens.alias("_tokens")))))
             .withColumn("_tag", F.get(F.col("_tokens"), 0))
             .withColumn("_names", F.element_at(_layout_names(profile), F.coalesce(F.col("_tag"), F.lit(""))))
             .withColumn("_nvalues", F.size("_tokens") - 1))
