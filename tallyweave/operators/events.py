@@ -225,25 +225,26 @@ def city_report(events: DataFrame) -> DataFrame:
         \\t\\t\\t\\tEvent: SimpleEvent(id=.., userId=.., city=.., timestamp=<date>, eventType=..)
         \\t\\t]
 
-    Event lines are rendered per row, sorted in (subject, day) chunks, joined per subject and
-    then per city; the subject numbers come from a join with :func:`number_subjects`.
+    Event lines are rendered per row and sorted in (subject, day) chunks; each subject's
+    lines are joined into one body. The city step sorts its subject bodies by (type, id) and
+    numbers them by position, so no join with the raw events is needed.
     """
-    numbered = events.join(number_subjects(events), ["city", "subject_type", "subject_id"])
     line = F.concat(F.lit("\t\t\t\tEvent: SimpleEvent(id="), F.col("event_id"), F.lit(", userId="),
                     F.col("user_id"), F.lit(", city="), F.col("city"), F.lit(", timestamp="),
                     java_date_text(F.col("event_ts")), F.lit(", eventType="), F.col("event_type"),
                     F.lit(")\n"))
-    per_subject = ordered_collect(numbered.withColumn("_line", line),
-                                  ["city", "subject_no", "subject_type", "subject_id"],
+    per_subject = ordered_collect(events.withColumn("_line", line),
+                                  ["city", "subject_type", "subject_id"],
                                   ["event_ts", "event_id", "user_id", "event_type"],
                                   F.col("_line"), _day("event_ts"), "lines")
-    block = F.concat(F.lit("\t\t\tSubject#"), F.col("subject_no").cast("string"),
-                     F.lit(" - EventSubject(type="), F.col("subject_type"), F.lit(", id="),
-                     F.col("subject_id").cast("string"), F.lit(")\n"), F.array_join("lines", ""))
     blocks = (per_subject.groupBy("city")
-              .agg(F.array_sort(F.collect_list(F.struct("subject_no", block.alias("b")))).alias("_blocks")))
+              .agg(F.array_sort(F.collect_list(F.struct("subject_type", "subject_id",
+                                                         F.array_join("lines", "").alias("body")))).alias("_blocks")))
+    numbered = F.transform("_blocks", lambda b, i: F.concat(
+        F.lit("\t\t\tSubject#"), (i + 1).cast("string"), F.lit(" - EventSubject(type="), b["subject_type"],
+        F.lit(", id="), b["subject_id"].cast("string"), F.lit(")\n"), b["body"]))
     text = F.concat(F.lit("City: "), F.col("city"), F.lit("\n\tSubjects:\n\t\t[\n"),
-                    F.array_join(F.transform("_blocks", lambda x: x["b"]), ""), F.lit("\t\t]\n"))
+                    F.array_join(numbered, ""), F.lit("\t\t]\n"))
     return blocks.select("city", text.alias("text"))
 
 
