@@ -1,0 +1,99 @@
+"""Week and month statistics kept in Spark's keyed streaming state (transformWithStateInPandas).
+
+Per statistic group (city, subject, action) the state holds the running event counts and
+distinct-user counts, plus one small entry per user: the widest window the user has been
+seen in (1 = month only, 2 = week, which implies month). A user's entry is written only the
+first time it enters a window, and each micro-batch touches only the groups and users in it,
+so the cost of a batch follows its own size, not the history. Nothing is ever evicted, so late
+rows always count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from tallyweave.config import DEFAULT_AS_OF_MS, scratch_path, table_path
+from tallyweave.functions.time import in_window
+from tallyweave.operators import events as ev
+from tallyweave.streaming.runner import read_parts, run_to_completion, stream_table, write_part
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+STATS_SCHEMA = ("city string, subject_type string, subject_id int, event_type string, past_week_count bigint, "
+                "past_week_unique_count bigint, past_month_count bigint, past_month_unique_count bigint")
+
+
+class WindowCounter(StatefulProcessor):
+    """Running week/month counts and distinct users of one statistic group."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.users = handle.getMapState("users", "user_id string", "level int")
+        self.totals = handle.getValueState("totals", "week bigint, week_users bigint, month bigint, month_users bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        week, week_users, month, month_users = self.totals.get() if self.totals.exists() else (0, 0, 0, 0)
+        week += int(batch["in_week"].sum())
+        month += int(batch["in_month"].sum())
+        levels = (batch["in_week"] * 2).where(batch["in_week"] > 0, batch["in_month"].clip(upper=1))
+        reached = levels[levels > 0].groupby(batch["user_id"]).max()
+        for user, level in reached.items():
+            old = self.users.getValue((user,)) if self.users.containsKey((user,)) else None
+            old_level = old[0] if old is not None else 0
+            if level > old_level:
+                if old_level == 0:
+                    month_users += 1
+                if level == 2:
+                    week_users += 1
+                self.users.updateValue((user,), (int(level),))
+        self.totals.update((week, week_users, month, month_users))
+        city, subject_type, subject_id, event_type = key
+        yield pd.DataFrame({"city": [city], "subject_type": [subject_type], "subject_id": [subject_id],
+                            "event_type": [event_type], "past_week_count": [week],
+                            "past_week_unique_count": [week_users], "past_month_count": [month],
+                            "past_month_unique_count": [month_users]})
+
+    def close(self) -> None:
+        pass
+
+
+def activity_stats_state_stream(spark: SparkSession, source: str, root: str, as_of_ms: int,
+                                max_files_per_trigger: int | None = None) -> None:
+    """Stream events into keyed state; each batch writes the new figures of the groups it touched.
+
+    Rows are reduced to (group, user, in-week count, in-month count) before they reach the
+    state, so the Python side sees one row per group and user of the batch.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keys = list(ev.GROUP_KEYS)
+    rows = ev.event_rows(stream_table(spark, source, max_files_per_trigger)).select(
+        *keys, "user_id",
+        in_window(F.col("event_ts"), as_of_ms, 7).cast("bigint").alias("in_week"),
+        in_window(F.col("event_ts"), as_of_ms, 30).cast("bigint").alias("in_month"))
+    updates = rows.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=WindowCounter(), outputStructType=STATS_SCHEMA, outputMode="Update", timeMode="None")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, f"{root}/updates", batch_id)
+
+    run_to_completion(updates, f"{root}/_checkpoint", on_batch)
+
+
+def activity_stats_state_result(spark: SparkSession, root: str) -> DataFrame:
+    """Current statistics: the latest figures written for every group."""
+    keys = list(ev.GROUP_KEYS)
+    figures = ["past_week_count", "past_week_unique_count", "past_month_count", "past_month_unique_count"]
+    latest = (read_parts(spark, f"{root}/updates").groupBy(*keys)
+              .agg(F.max_by(F.struct(*figures), F.col("batch_id")).alias("_f")))
+    return latest.select(*keys, *[F.col(f"_f.{c}").alias(c) for c in figures])
+
+
+def streaming_activity_stats(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    root = scratch_path(spark, "stream-stats-state")
+    activity_stats_state_stream(spark, table_path(tables_dir, "activity_events"), root, as_of_ms)
+    return activity_stats_state_result(spark, root)
