@@ -13,7 +13,7 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
-# The usual reference instant of the event statistics: 2025-04-01T00:00:00Z.
+# Default as-of instant of the event statistics: 2025-04-01T00:00:00Z.
 DEFAULT_AS_OF_MS = 1_743_465_600_000
 
 
