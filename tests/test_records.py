@@ -208,3 +208,25 @@ def test_custom_constraint(spark, extract, main_profile):
 def test_surplus_values_fail_when_asked(spark, extract, main_profile):
     with pytest.raises(Exception, match="surplus"):
         tagged.parse_tagged_lines(extract, main_profile, on_error="fail").collect()
+
+
+def test_preparation_job_from_csv_files(spark, scratch, main_profile):
+    import json
+    import os
+
+    path = f"{scratch}/extract.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(EXTRACT) + "\n")
+    out = f"{scratch}/prepared"
+    rj.record_preparation_job(spark, path, out, main_profile, debug_path=f"{scratch}/debug")
+    rows = rows_of(rj.read_targets(spark, out, main_profile).select(*rj.PREPARED_COLUMNS))
+    assert sorted((r["target"], r["accountId"]) for r in rows) == [
+        ("CorporateData.avro", "k1"), ("CreditFile.avro", "k1"), ("CreditFile.avro", "k2")]
+    schema = json.loads(open(f"{out}/CreditFile.avro.avsc").read())
+    assert [f["name"] for f in schema["fields"]] == ["User", "Account"]
+    assert spark.read.parquet(f"{out}/_rejected/surplus_values").count() == 1
+    assert sorted(r.accountId for r in spark.read.parquet(f"{out}/_rejected/CreditFile.avro").collect()) == ["k5", "k6"]
+    for stage in ("generic_records", "validated_records", "grouped_records"):
+        assert os.path.isdir(f"{scratch}/debug/{stage}")
+    with pytest.raises(ValueError):
+        rj.record_preparation_job(spark, path, f"{scratch}/strict", main_profile, on_error="fail")

@@ -175,3 +175,29 @@ def test_keyed_state_statistics_over_two_arrivals(spark, scratch):
     stateful.activity_stats_state_stream(spark, source, root, AS_OF, 1)
     assert_same_rows(rows_of(stateful.activity_stats_state_result(spark, root)),
                      rows_of(ev.activity_stats(ev.event_rows(df), AS_OF)))
+
+
+def test_summary_over_json_lines_text_files(spark, scratch):
+    import os
+
+    lines = spark.read.parquet(tables("sf0.001") + "/event_lines.parquet").orderBy("line_id").collect()
+    chunks = [lines[i::3] for i in range(3)]
+    staged = f"{scratch}/staged"
+    os.makedirs(staged)
+    for n, chunk in enumerate(chunks):
+        with open(f"{staged}/events-{n}.jsonl", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(r.value for r in chunk) + "\n")
+    source, root = f"{scratch}/source", f"{scratch}/state"
+    _arrive(spark, staged, source, ["events-0.jsonl", "events-1.jsonl"])
+    se.event_summary_stream(spark, source, root, AS_OF, 1, fmt="text")
+    _arrive(spark, staged, source, ["events-2.jsonl"])
+    se.event_summary_stream(spark, source, root, AS_OF, 1, fmt="text")
+    table = spark.read.parquet(tables("sf0.001") + "/event_lines.parquet")
+    expected = rows_of(ev.summarise(ev.from_parsed_events(json_events.parse_event_lines(table)), AS_OF))
+    assert_same_rows(rows_of(se.published_summary(spark, root)), expected)
+    out = f"{scratch}/batch"
+    ej.event_summary_job(spark, f"{source}/*.jsonl", out, AS_OF)
+    assert_same_rows(rows_of(ej.read_summary(spark, out)), expected)
+    rejected = spark.read.parquet(out + "/_rejected")
+    assert rejected.count() == json_events.event_line_errors(table).count()
+    assert rejected.filter(rejected.source_file.endswith(".jsonl")).count() == rejected.count()
