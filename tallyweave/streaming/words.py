@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.config import scratch_path, table_path
 from tallyweave.operators import words as wd
-from tallyweave.streaming.runner import read_parts, run_to_completion, stream_table, write_part
+from tallyweave.streaming.runner import compact, current_parts, run_to_completion, stream_table, write_part
 
 
 def word_index_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
@@ -21,9 +21,16 @@ def word_index_stream(spark: SparkSession, source: str, root: str, max_files_per
     run_to_completion(stream_table(spark, source, max_files_per_trigger), f"{root}/_checkpoint", on_batch)
 
 
+def _fold_words(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("range", "letter", "word").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
+
+
+def compact_word_index(spark: SparkSession, root: str) -> None:
+    compact(spark, f"{root}/partials", _fold_words)
+
+
 def word_index_result(spark: SparkSession, root: str) -> DataFrame:
-    return (read_parts(spark, f"{root}/partials").groupBy("range", "letter", "word")
-            .agg(F.sum("occurrences").cast("bigint").alias("occurrences")))
+    return _fold_words(current_parts(spark, f"{root}/partials"))
 
 
 def streaming_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:

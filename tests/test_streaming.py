@@ -43,7 +43,7 @@ def _part_names(staged: str) -> list[str]:
     return sorted(n for n in os.listdir(staged) if n.endswith(".parquet"))
 
 
-def _run_in_two_arrivals_with_crash(spark, scratch, table, order, run):
+def _run_in_two_arrivals_with_crash(spark, scratch, table, order, run, compact=None):
     df, staged = _split(spark, table, scratch, 4, order)
     names = _part_names(staged)
     source, root = f"{scratch}/source", f"{scratch}/state"
@@ -51,6 +51,8 @@ def _run_in_two_arrivals_with_crash(spark, scratch, table, order, run):
     with pytest.raises(Exception):
         run(source, root, 1)
     run(source, root, None)
+    if compact is not None:
+        compact(root)
     _arrive(spark, staged, source, names[2:])
     run(source, root, None)
     return df, root
@@ -59,7 +61,8 @@ def _run_in_two_arrivals_with_crash(spark, scratch, table, order, run):
 def test_activity_stats_stream(spark, scratch):
     df, root = _run_in_two_arrivals_with_crash(
         spark, scratch, "activity_events", "ingest_ts",
-        lambda s, r, f: se.activity_stats_stream(spark, s, r, AS_OF, 1, f))
+        lambda s, r, f: se.activity_stats_stream(spark, s, r, AS_OF, 1, f),
+        lambda r: se.compact_activity_stats(spark, r))
     assert_same_rows(rows_of(se.activity_stats_result(spark, root)),
                      rows_of(ev.activity_stats(ev.event_rows(df), AS_OF)))
 
@@ -67,7 +70,8 @@ def test_activity_stats_stream(spark, scratch):
 def test_dedup_stream_emits_each_event_once(spark, scratch):
     df, root = _run_in_two_arrivals_with_crash(
         spark, scratch, "activity_events", "ingest_ts",
-        lambda s, r, f: se.event_dedup_stream(spark, s, r, 1, f))
+        lambda s, r, f: se.event_dedup_stream(spark, s, r, 1, f),
+        lambda r: se.compact_event_dedup(spark, r))
     expected = rows_of(act.event_dedup(df))
     assert_same_rows(rows_of(se.event_dedup_result(spark, root)), expected)
     emitted = spark.read.parquet(f"{root}/emitted")
@@ -78,14 +82,16 @@ def test_dedup_stream_emits_each_event_once(spark, scratch):
 def test_sessions_stream(spark, scratch):
     df, root = _run_in_two_arrivals_with_crash(
         spark, scratch, "activity_events", "ingest_ts",
-        lambda s, r, f: se.user_sessions_stream(spark, s, r, 1_800_000, 1, f))
+        lambda s, r, f: se.user_sessions_stream(spark, s, r, 1_800_000, 1, f),
+        lambda r: se.compact_user_sessions(spark, r))
     assert_same_rows(rows_of(se.user_sessions_result(spark, root)), rows_of(act.user_sessions(df)))
 
 
 def test_hourly_counts_stream(spark, scratch):
     df, root = _run_in_two_arrivals_with_crash(
         spark, scratch, "activity_events", "ingest_ts",
-        lambda s, r, f: se.hourly_city_counts_stream(spark, s, r, 1, f))
+        lambda s, r, f: se.hourly_city_counts_stream(spark, s, r, 1, f),
+        lambda r: se.compact_hourly_city_counts(spark, r))
     rows = df.filter(F.col("city").isNotNull() & F.col("event_ts").isNotNull())
     expected = (rows.groupBy("city", (F.floor(F.col("event_ts") / 3_600_000) * 3_600_000).alias("h"))
                 .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users"))
@@ -97,7 +103,8 @@ def test_hourly_counts_stream(spark, scratch):
 def test_word_index_stream(spark, scratch):
     df, root = _run_in_two_arrivals_with_crash(
         spark, scratch, "text_lines", "line_id",
-        lambda s, r, f: sw.word_index_stream(spark, s, r, 1, f))
+        lambda s, r, f: sw.word_index_stream(spark, s, r, 1, f),
+        lambda r: sw.compact_word_index(spark, r))
     from tallyweave.operators import words as wd
 
     assert_same_rows(rows_of(sw.word_index_result(spark, root)), rows_of(wd.word_index_flat(df)))
