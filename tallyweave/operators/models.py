@@ -54,9 +54,7 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     mix = (lowered.groupBy("user_id").pivot("_type", list(KNOWN_EVENT_TYPES))
            .agg(F.count(F.lit(1))).fillna(0))
     reach = events.groupBy("user_id", "city", "subject_type", "subject_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = reach.groupBy("user_id").agg(
-        F.sum("_n").cast("bigint").alias("events"),
-        F.count(F.lit(1)).alias("_pairs"))
+    per_user = reach.groupBy("user_id").agg(F.sum("_n").cast("bigint").alias("events"))
     cities = reach.select("user_id", "city").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("cities"))
     subjects = (reach.select("user_id", "subject_type", "subject_id").distinct()
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("subjects")))
@@ -70,11 +68,10 @@ def user_activity_features(events: DataFrame) -> DataFrame:
 FEATURE_COLUMNS = tuple(f"share_{t}" for t in KNOWN_EVENT_TYPES) + ("log_events", "log_cities", "log_subjects")
 
 
-def user_activity_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Cluster users into ``k`` behaviour segments by their activity mix (Spark ML k-means).
+def fit_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30):
+    """Fit the behaviour segmentation; returns (fitted pipeline, per-user features).
 
-    Features are standardised so volume and mix weigh alike. Returns ``user_id``, ``segment``
-    (0..k-1), the distance to the segment's centre and the raw profile figures.
+    Features are standardised so volume and mix weigh alike; k-means runs in Spark ML.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -86,12 +83,21 @@ def user_activity_segments(events: DataFrame, k: int = 6, seed: int = 7, max_ite
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="segment", k=k, seed=seed, maxIter=max_iter),
     ])
-    model = pipeline.fit(features)
+    return pipeline.fit(features), features
+
+
+def user_activity_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30) -> DataFrame:
+    """Cluster users into ``k`` behaviour segments by their activity mix (Spark ML k-means).
+
+    Returns ``user_id``, ``segment`` (0..k-1), the distance to the segment's centre in the
+    standardised feature space, and the raw profile figures.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    model, features = fit_segments(events, k, seed, max_iter)
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(features)
     centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    from pyspark.ml.functions import vector_to_array
-
     vec = vector_to_array("_features")
     dist = F.sqrt(F.aggregate(F.zip_with(vec, F.element_at(centre_col, F.col("segment") + 1),
                                          lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))

@@ -80,16 +80,20 @@ def test_forecast_matches_least_squares(spark):
 
 
 def test_segments_are_nearest_centres(spark):
+    from pyspark.ml.functions import vector_to_array
+
     d = tables("sf0.001")
     events = ev.event_rows(spark.read.parquet(d + "/activity_events.parquet"))
-    seg = rows_of(models.user_activity_segments(events, k=4))
+    seg = {r["user_id"]: r for r in rows_of(models.user_activity_segments(events, k=4))}
     users = events.select("user_id").distinct().count()
-    assert len(seg) == users and len({r["user_id"] for r in seg}) == users
-    assert {r["segment"] for r in seg} <= set(range(4))
-    by_segment: dict = {}
-    for r in seg:
-        by_segment.setdefault(r["segment"], []).append(r["distance"])
-    assert all(min(v) >= 0 for v in by_segment.values())
+    assert len(seg) == users
+    model, features = models.fit_segments(events, k=4)
+    centres = np.array(model.stages[-1].clusterCenters())
+    scaled = model.transform(features).select("user_id", vector_to_array("_features").alias("x")).collect()
+    for r in scaled:
+        dists = np.sqrt(((centres - np.array(r.x)) ** 2).sum(axis=1))
+        assert seg[r.user_id]["segment"] == int(np.argmin(dists))
+        assert abs(seg[r.user_id]["distance"] - dists.min()) < 1e-9
 
 
 def test_session_laws(spark):
