@@ -77,7 +77,11 @@ def fit_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 3
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    features = user_activity_features(events)
+    # A fixed layout (hash by user, sorted within each partition) makes the seeded k-means
+    # initialisation see the same rows in the same order on every run, so segments are stable.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = (user_activity_features(events).repartition(partitions, "user_id")
+                .sortWithinPartitions("user_id"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -92,9 +96,14 @@ def user_activity_segments(events: DataFrame, k: int = 6, seed: int = 7, max_ite
     Returns ``user_id``, ``segment`` (0..k-1), the distance to the segment's centre in the
     standardised feature space, and the raw profile figures.
     """
+    model, features = fit_segments(events, k, seed, max_iter)
+    return score_segments(model, features)
+
+
+def score_segments(model, features: DataFrame) -> DataFrame:
+    """Assign each user's features to the nearest centre of a fitted segmentation."""
     from pyspark.ml.functions import vector_to_array
 
-    model, features = fit_segments(events, k, seed, max_iter)
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(features)
     centre_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])

@@ -84,10 +84,12 @@ def test_segments_are_nearest_centres(spark):
 
     d = tables("sf0.001")
     events = ev.event_rows(spark.read.parquet(d + "/activity_events.parquet"))
-    seg = {r["user_id"]: r for r in rows_of(models.user_activity_segments(events, k=4))}
+    model, features = models.fit_segments(events, k=4)
+    seg = {r["user_id"]: r for r in rows_of(models.score_segments(model, features))}
     users = events.select("user_id").distinct().count()
     assert len(seg) == users
-    model, features = models.fit_segments(events, k=4)
+    again = {r["user_id"]: r["segment"] for r in rows_of(models.user_activity_segments(events, k=4))}
+    assert again == {u: r["segment"] for u, r in seg.items()}
     centres = np.array(model.stages[-1].clusterCenters())
     scaled = model.transform(features).select("user_id", vector_to_array("_features").alias("x")).collect()
     for r in scaled:
