@@ -11,7 +11,6 @@ from tallyweave.operators import activity as act
 from tallyweave.operators import events as ev
 from tallyweave.plans import event_jobs as ej
 from tallyweave.plans import record_tables as rt
-from tallyweave.plans import word_tables as wt
 from tallyweave.sources import json_events
 from tallyweave.streaming import events as se
 from tallyweave.streaming import records as sr
