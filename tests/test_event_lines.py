@@ -165,3 +165,27 @@ def test_fail_mode_stops_on_a_bad_line(spark):
     with pytest.raises(Exception, match="malformed"):
         json_events.parse_event_lines(lines, on_error="fail").collect()
     assert json_events.parse_event_lines(_lines(spark, GOOD), on_error="fail").count() == len(GOOD)
+
+
+def test_upsert_rewrites_only_touched_city_folders(spark, scratch):
+    # Invented lines: the first load has cities A and B, the batch touches B and adds C.
+    def line(i, city, ts):
+        return (f'{{"id":{i},"userId":"u{i % 3}","city":"{city}","eventType":"view","timestamp":{ts},'
+                f'"eventSubject":{{"type":"article","id":1}}}}')
+
+    as_of = 1_743_465_600_000
+    old = _lines(spark, [line(1, "A", as_of - DAY_MS), line(2, "B", as_of - DAY_MS)])
+    new = _lines(spark, [line(3, "B", as_of - 2 * DAY_MS), line(4, "C", as_of)])
+    landed, out = f"{scratch}/landed", f"{scratch}/summary"
+    ej.initial_city_summary(spark, old, landed, out, as_of)
+
+    def files_of(city):
+        folder = f"{out}/dest={city}"
+        return {n: os.path.getmtime(f"{folder}/{n}") for n in os.listdir(folder) if n.endswith(".avro")}
+
+    before_a, before_b = files_of("A"), files_of("B")
+    ej.upsert_city_summary(spark, new, landed, out, as_of)
+    assert files_of("A") == before_a
+    assert files_of("B") != before_b
+    summary = {r.city: r.activities[0].activities[0].pastWeekCount for r in ej.read_summary(spark, out).collect()}
+    assert summary == {"A": 1, "B": 2, "C": 1}
