@@ -31,6 +31,8 @@ BAD = {
     '{"id":1,"userId":"u1","city":"C","eventType":"v","timestamp": 17': "malformed",
     '[{"id":1}]': "malformed",
     '"just text"': "malformed",
+    '{"id":1,"userId":"u1","city":"C","eventType":"v","eventSubject":{"type":"a"}}}': "malformed",
+    '{"id":1,"userId":"u1","city":"C","eventType":"v","eventSubject":{"type":"a"}} {"id":2}': "malformed",
     '{"id":1,"userId":"u1","eventType":"v","timestamp":1,"eventSubject":{"type":"a","id":1}}': "missing_field",
     '{"id":1,"userId":"u1","city":"C","eventType":"v","timestamp":1}': "missing_field",
     '{"id":1,"userId":null,"city":"C","eventType":"v","eventSubject":{"type":"a"}}': "missing_field",
