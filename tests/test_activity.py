@@ -123,3 +123,22 @@ def test_sessions_across_midnight_and_exact_gap(spark):
     got = sorted(tuple(r) for r in act.user_sessions(raw).collect())
     assert got == [("u", midnight - 60_000, midnight + 1_860_000, 3, 2), ("u", midnight + 3_660_001,
                    midnight + 3_660_001, 1, 1), ("v", midnight, midnight, 1, 0)]
+
+
+def test_horizon_counts_never_fall(spark):
+    df = et.activity_stats_horizons(spark, tables("odd"))
+    from pyspark.sql.window import Window as W
+
+    w = W.partitionBy("city", "subject_type", "subject_id", "event_type").orderBy("horizon_days")
+    prev = df.withColumn("pe", F.lag("events").over(w)).withColumn("pu", F.lag("unique_users").over(w))
+    assert prev.filter((F.col("events") < F.col("pe")) | (F.col("unique_users") < F.col("pu"))).count() == 0
+    assert df.filter(F.col("unique_users") > F.col("events")).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    raw = spark.read.parquet(tables("odd") + "/activity_events.parquet")
+    shuffled = raw.repartition(5, "city").sortWithinPartitions(F.rand(3))
+    from conftest import assert_same_rows
+
+    assert_same_rows(rows_of(act.user_sessions(raw)), rows_of(act.user_sessions(shuffled)))
+    assert_same_rows(rows_of(act.event_dedup(raw)), rows_of(act.event_dedup(shuffled)))
