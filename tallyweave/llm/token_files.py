@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -29,7 +30,12 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_TEXT_CHARS = 4096
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
+MARKS = ".,;:!?"
+
+# Byte-level vocabularies write a byte that has no visible Latin-1 character as one from U+0100 on, in order.
+HIDDEN_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE = chr(HIDDEN_BYTES[32])
 
 BLOCK_SCHEMA = ("part int, block int, first_doc_id long, last_doc_id long, doc_ids array<long>, "
                 "token_counts array<long>, offsets array<long>, dictionary_hash long, payload binary")
@@ -53,19 +59,46 @@ class Encoder:
                          and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") or t.get("single_word")
                                      for t in config.get("added_tokens", [])))
         self.pieces: dict[str, bytes] = {}
+        self.id_bytes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size() + 1)]
+        self.line_break, = self._encode(["\n"])
+        self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _remember(self, pieces: list[str]) -> None:
+        """Encode pieces that follow a space, or begin with a line break instead.
+
+        A piece of letters only is one unit of the vocabulary's merges, and so is a mark after it.
+        """
+        tokenize, id_bytes, others = self.tokenizer.model.tokenize, self.id_bytes, []
+        for piece in pieces:
+            mark = piece[-1:] if piece[-1:] in self.marks else ""
+            start = piece[:1] == "\n"
+            word = piece[start:len(piece) - len(mark)]
+            if not word.isalpha():
+                others.append(piece)
+                continue
+            ids = None if start else self.pieces.get(word)
+            if ids is None:
+                written = ("" if start else SPACE) + (word if word.isascii() else word.encode().decode("latin-1").translate(HIDDEN_BYTES))
+                ids = b"".join([id_bytes[token.id] for token in tokenize(written)])
+                if start:
+                    ids = self.line_break + ids
+                else:
+                    self.pieces[word] = ids
+            if mark or start:
+                self.pieces[piece] = ids + self.marks.get(mark, b"")
+        self.pieces.update(zip(others, self._encode([p if p[:1] == "\n" else " " + p for p in others])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of every text."""
-        split = [t.split(" ") if self.by_piece and not re.search(r" \s|\s ", t) else None for t in texts]
+        split = [t.replace("\n", " \n").split(" ") if self.by_piece and not re.search(r"\s\s", t) else None for t in texts]
         whole = iter(self._encode([t for t, pieces in zip(texts, split) if pieces is None]))
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        new = list(set().union(*(p[1:] for p in split if p)) - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode([" " + p for p in new])))
+        self._remember(list(set().union(*(p[1:] for p in split if p)) - self.pieces.keys()))
         first = iter(self._encode([p[0] for p in split if p]))
         ids_of = self.pieces.__getitem__
         return [next(whole) if p is None else next(first) + b"".join(map(ids_of, p[1:])) for p in split]
@@ -78,14 +111,14 @@ def _encoder(tokenizer_json: str) -> Encoder:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str) -> bytes:
-    """A compression dictionary from the ids of at most ``DICTIONARY_DOCUMENTS`` short documents.
+    """A compression dictionary from the ids of about ``DICTIONARY_DOCUMENTS`` documents, twice that at most.
 
-    Documents of up to ``DICTIONARY_TEXT_CHARS`` characters with the smallest hashed ids are taken:
-    a dictionary helps short documents most. Too few to train on are used as they are.
+    They are chosen by hashed id, and only those of up to ``DICTIONARY_TEXT_CHARS`` characters are
+    used: a dictionary helps short documents most. Too few to train on are used as they are.
     """
-    sample = (docs.where(F.length("text").between(1, DICTIONARY_TEXT_CHARS)).select("doc_id", "text")
-              .orderBy(F.xxhash64("doc_id"), "text").limit(DICTIONARY_DOCUMENTS))
-    ids = Encoder(tokenizer_json).encode([row.text for row in sample.collect()])
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    short = docs.where((share < DICTIONARY_DOCUMENTS / max(docs.count(), 1)) & F.length("text").between(1, DICTIONARY_TEXT_CHARS))
+    ids = Encoder(tokenizer_json).encode([row.text for row in short.select("text").limit(2 * DICTIONARY_DOCUMENTS).collect()])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
