@@ -83,7 +83,8 @@ def nearest_leaves(forest: list[Tree], query: np.ndarray, wanted: int) -> list[t
 def _vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A column of equally long lists as a matrix of doubles."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    numbers = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return numbers.reshape(len(column), len(numbers) // max(len(column), 1))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -105,8 +106,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TR
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``. A row is
     not its own neighbour, but its copies are. Nearness is the cosine in double precision; ties go
-    to the smaller vec_id. A query opens ``leaf_share`` of all leaves. The trees are grown on at most
-    ``SAMPLE_VECTORS`` vectors, and every vector is then put into a leaf of each.
+    to the smaller vec_id. A query opens ``leaf_share`` of all leaves. The trees are grown on about
+    ``SAMPLE_VECTORS`` vectors at most, and every vector is then put into a leaf of each.
 
     Vectors that are null, zero, or hold a null or a non-finite number take no part, and neither do
     those shorter than the longest. Equal vectors are searched once; of each, the ``k + 1`` rows
@@ -121,7 +122,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TR
                       .select(F.col("vec_id").alias("query_id"), "id"), "queries")
 
     count = distinct.count()
-    sample = _vectors(distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select("embedding").toArrow()["embedding"])
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
+    sample = distinct.where(share < SAMPLE_VECTORS / max(count, 1)).select("id", "embedding")
+    sample = _vectors(sample.toArrow().sort_by("id")["embedding"])
     depth = min(MAX_DEPTH, max(0, (len(sample) // 64).bit_length() - 1))
     rng = np.random.default_rng(seed)
     forest = [grow_tree(_unit(sample), depth, rng) for _ in range(trees)] if len(sample) else []
