@@ -80,7 +80,9 @@ def close_texts(a: Column, b: Column, similarity: float) -> Column:
 def document_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line, text`` for every line with a letter or digit; ``line`` counts from 0."""
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.withColumn("text", plain_line(F.col("text"))).where("text <> ''")
+    # a generator of one row keeps Spark from working out the plain line anew wherever it is used
+    plain = F.inline(F.array(F.struct(plain_line(F.col("text")).alias("text"))))
+    return lines.select("doc_id", "line", plain).where("text <> ''")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance: int = MAX_DISTANCE) -> DataFrame:
