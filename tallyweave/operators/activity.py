@@ -128,15 +128,17 @@ def user_sessions(raw: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
 
 # --------------------------------------------------------------------------- estimates
 
-def approx_unique_users(events: DataFrame, as_of_ms: int, rsd: float = 0.02) -> DataFrame:
-    """Estimated past-month distinct users per activity group (HyperLogLog++).
+def approx_unique_users(events: DataFrame, as_of_ms: int, lg_size: int = 12) -> DataFrame:
+    """Estimated past-month distinct users per activity group (HyperLogLog sketch).
 
-    One standard error is ``rsd`` (2%), so the 10% bound is five of them; small counts are
-    exact by the sketch's linear counting, and a group with no in-window user gives 0.
+    A sketch of ``2^lg_size`` registers has a standard error of about 1.6%, and counts the few
+    users of a small group exactly but for a rare hash collision. A group with no in-window user
+    gives 0.
     """
     in_month = in_window(F.col("event_ts"), as_of_ms, 30)
+    user = F.when(in_month, F.concat(F.lit("u"), F.col("user_id")))  # the sketch would skip an empty string
     return (events.groupBy(*GROUP_KEYS)
-            .agg(F.approx_count_distinct(F.when(in_month, F.col("user_id")), rsd).cast("double")
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(user, F.lit(lg_size))), F.lit(0)).cast("double")
                  .alias("month_users_estimate")))
 
 
@@ -148,8 +150,9 @@ def subject_heavy_hitters(events: DataFrame, as_of_ms: int, min_share: float = 0
     """
     per_subject = (events.filter(in_window(F.col("event_ts"), as_of_ms, 30))
                    .groupBy("city", "subject_type", "subject_id").agg(F.count(F.lit(1)).alias("_n")))
-    city_total = F.sum("_n").over(Window.partitionBy("city"))
-    return (per_subject.withColumn("share_estimate", F.col("_n") / city_total)
+    totals = per_subject.groupBy(F.col("city").alias("_city")).agg(F.sum("_n").alias("_total"))
+    return (per_subject.join(totals, F.col("city").eqNullSafe(F.col("_city")))
+            .withColumn("share_estimate", F.col("_n") / F.col("_total"))
             .filter(F.col("share_estimate") >= min_share)
             .select("city", "subject_type", "subject_id", "share_estimate"))
 

@@ -206,11 +206,25 @@ def group_events_by_subject(events: DataFrame) -> DataFrame:
                                        F.col("subject_id").alias("id")).alias("eventSubject"), "events")
 
 
+SUBJECTS_PER_BLOCK = 4096
+
+
 def number_subjects(events: DataFrame) -> DataFrame:
-    """Number each city's subjects from 1 by (type, id); the window sees one row per subject."""
-    subjects = events.select("city", "subject_type", "subject_id").distinct()
-    w = Window.partitionBy("city").orderBy("subject_type", "subject_id")
-    return subjects.withColumn("subject_no", F.row_number().over(w).cast("int"))
+    """Number each city's subjects from 1 by (type, id).
+
+    Subjects are numbered within blocks of neighbouring ids, and each block starts where the blocks
+    before it end. So the subjects of a large city are spread over many tasks.
+    """
+    block = F.floor(F.col("subject_id") / F.lit(SUBJECTS_PER_BLOCK)).alias("_block")
+    subjects = events.select("city", "subject_type", "subject_id", block).distinct()
+    keys = ("city", "subject_type", "_block")
+    before = Window.partitionBy("city").orderBy("subject_type", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (subjects.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    same_block = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("subject_id"))
+    return subjects.withColumn("_place", place).join(starts, same_block).select(
+        "city", "subject_type", "subject_id", (F.col("_start") + F.col("_place")).cast("int").alias("subject_no"))
 
 
 def city_report(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.config import DAY_MS
 
-# The event types a behaviour profile measures, in a fixed order (the actions the devices send).
+# The event types that have a share of their own in a behaviour profile; all others have one in common.
 KNOWN_EVENT_TYPES = ("view", "click", "scroll", "share", "like", "comment", "purchase", "drag")
 
 
@@ -49,7 +49,7 @@ def subject_next_week_forecast(events: DataFrame, as_of_ms: int, history_days: i
 
 
 def user_activity_features(events: DataFrame) -> DataFrame:
-    """Per user: the share of each known event type, and log volume, reach and variety."""
+    """Per user: the share of each known event type and of all others, and log volume, reach and variety."""
     lowered = events.withColumn("_type", F.lower(F.col("event_type")))
     mix = (lowered.groupBy("user_id").pivot("_type", list(KNOWN_EVENT_TYPES))
            .agg(F.count(F.lit(1))).fillna(0))
@@ -60,12 +60,14 @@ def user_activity_features(events: DataFrame) -> DataFrame:
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("subjects")))
     joined = per_user.join(mix, "user_id").join(cities, "user_id").join(subjects, "user_id")
     shares = [(F.col(t) / F.col("events")).alias(f"share_{t}") for t in KNOWN_EVENT_TYPES]
+    known = sum((F.col(t) for t in KNOWN_EVENT_TYPES[1:]), F.col(KNOWN_EVENT_TYPES[0]))
+    shares.append(((F.col("events") - known) / F.col("events")).alias("share_other"))
     return joined.select("user_id", "events", "cities", "subjects", *shares,
                          F.log1p("events").alias("log_events"), F.log1p("cities").alias("log_cities"),
                          F.log1p("subjects").alias("log_subjects"))
 
 
-FEATURE_COLUMNS = tuple(f"share_{t}" for t in KNOWN_EVENT_TYPES) + ("log_events", "log_cities", "log_subjects")
+FEATURE_COLUMNS = tuple(f"share_{t}" for t in KNOWN_EVENT_TYPES) + ("share_other", "log_events", "log_cities", "log_subjects")
 
 
 def fit_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30):

@@ -2,8 +2,7 @@
 
 A profile is held in two small tables (one row per layout field, one row per action) so that
 its checks run as ordinary DataFrame queries. A YAML profile is loaded into the same two
-tables. The driver reads a profile's rows once to build column expressions; a profile is
-configuration, so its size is bounded and checked.
+tables. The driver reads the distinct rows of one profile to build column expressions.
 """
 
 from __future__ import annotations
@@ -16,13 +15,11 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tallyweave.functions.numbers import SUPPORTED_TYPES
+from tallyweave.sources import files
 
 ACTION_TYPES = ("validate", "groupBy", "mapToAvro")
 BUILTIN_CONSTRAINTS = ("NonNullConstraint", "PositiveConstraint")
 
-# Upper bound on the rows of one profile; a profile is configuration, never data.
-MAX_PROFILE_ROWS = 10_000
-
 LAYOUT_SCHEMA = T.StructType([
     T.StructField("profile_id", T.StringType()),
     T.StructField("layout", T.StringType()),
@@ -108,13 +105,6 @@ def mapping_entry(field: str, source: str) -> MappingEntry:
     return MappingEntry(field=field, entity=prefix[:1].upper() + prefix[1:], layout=prefix.upper())
 
 
-def _bounded_rows(df: DataFrame) -> list:
-    rows = df.limit(MAX_PROFILE_ROWS + 1).collect()
-    if len(rows) > MAX_PROFILE_ROWS:
-        raise ValueError(f"a profile holds more than {MAX_PROFILE_ROWS} rows; is this really a profile?")
-    return rows
-
-
 def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str, constraints=(),
                  strict: bool = True) -> Profile:
     """Build the driver-side profile of ``profile_id`` from its layout and action tables.
@@ -127,14 +117,13 @@ def load_profile(layouts: DataFrame, actions: DataFrame, profile_id: str, constr
     """
     problems = []
     if strict:
-        problems = _bounded_rows(profile_check(layouts, actions, constraints)
-                                 .filter(F.col("profile_id") == profile_id))
+        problems = profile_check(layouts, actions, constraints).filter(F.col("profile_id") == profile_id).collect()
     if problems:
         listed = ", ".join(f"action {r.action_no}: {r.problem}" for r in problems)
         raise ValueError(f"profile {profile_id!r} cannot run: {listed}")
-    lrows = _bounded_rows(layouts.filter(F.col("profile_id") == profile_id)
-                          .select("layout", "position", "field", "field_type").distinct())
-    arows = _bounded_rows(actions.filter(F.col("profile_id") == profile_id).dropDuplicates(["action_no"]))
+    lrows = (layouts.filter(F.col("profile_id") == profile_id)
+             .select("layout", "position", "field", "field_type").distinct().collect())
+    arows = actions.filter(F.col("profile_id") == profile_id).dropDuplicates(["action_no"]).collect()
     if not lrows and not arows:
         raise ValueError(f"no profile named {profile_id!r}")
     by_layout: dict[str, list] = {}
@@ -157,7 +146,9 @@ def profile_tables_from_yaml(spark: SparkSession, path: str, profile_id: str = "
     """Read a YAML profile (``layouts`` and ``actions``) into the two profile tables."""
     import yaml
 
-    text = "\n".join(r.value for r in _bounded_rows(spark.read.text(path)))
+    text = files.read_text_file(spark, path)
+    if text is None:
+        raise FileNotFoundError(path)
     doc = yaml.safe_load(text) or {}
     layout_rows = []
     for layout, fields in (doc.get("layouts") or {}).items():

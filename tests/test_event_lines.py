@@ -186,7 +186,7 @@ def test_upsert_rewrites_only_touched_city_folders(spark, scratch):
         return {n: os.path.getmtime(f"{folder}/{n}") for n in os.listdir(folder) if n.endswith(".avro")}
 
     before_a, before_b = files_of("A"), files_of("B")
-    ej.upsert_city_summary(spark, new, landed, out, as_of)
+    ej.upsert_city_summary(spark, new, landed, out, as_of, load="second")
     assert files_of("A") == before_a
     assert files_of("B") != before_b
     summary = {r.city: r.activities[0].activities[0].pastWeekCount for r in ej.read_summary(spark, out).collect()}

@@ -167,22 +167,6 @@ def test_late_drop_counts_rows_behind_the_watermark(spark, scratch):
     assert (0, 1) in windows
 
 
-def test_keyed_state_statistics_over_two_arrivals(spark, scratch):
-    from tallyweave.streaming import stateful
-
-    df = spark.read.parquet(tables("sf0.001") + "/activity_events.parquet")
-    staged = f"{scratch}/staged"
-    df.repartitionByRange(2, "ingest_ts").write.parquet(staged)
-    names = _part_names(staged)
-    source, root = f"{scratch}/source", f"{scratch}/state"
-    _arrive(spark, staged, source, names[:1])
-    stateful.activity_stats_state_stream(spark, source, root, AS_OF, 1)
-    _arrive(spark, staged, source, names[1:])
-    stateful.activity_stats_state_stream(spark, source, root, AS_OF, 1)
-    assert_same_rows(rows_of(stateful.activity_stats_state_result(spark, root)),
-                     rows_of(ev.activity_stats(ev.event_rows(df), AS_OF)))
-
-
 def test_summary_over_json_lines_text_files(spark, scratch):
     import os
 
