@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,33 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_equal_neighbour(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Sort the rows by ``key``, a long, and keep those with the same one as the row before or after them.
+
+    The sort cuts the rows anywhere, even between equal keys as ``order`` splits them further, so a
+    frequent key is no burden to a single task. The outermost rows of each cut can't see their other
+    neighbour and are kept too; the exact comparison that follows drops them if they are alone.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, held = None, None  # the last row is held until its successor is known
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
+            keys = table.column(key).to_numpy()
+            like_next = keys[:-1] == keys[1:]
+            like_last = np.concatenate([[before is None or before == keys[0]], like_next])
+            yield table.slice(0, len(keys) - 1).filter(pa.array(like_last[:-1] | like_next))
+            if len(keys) > 1:
+                before = keys[-2]
+            held = table.slice(len(keys) - 1)
+        if held is not None:
+            yield held
+
+    return rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order).mapInArrow(compare, rows.schema)
+
+
 def connected_groups(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Connected components of an undirected graph of long ids.
 

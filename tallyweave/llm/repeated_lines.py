@@ -8,15 +8,18 @@ links connect, only the first occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
-from tallyweave.llm.common import connected_groups, written
+from tallyweave.llm.common import connected_groups, with_equal_neighbour, written
 from tallyweave.llm.runs import word_hashes
 
 SIMILARITY = 0.8
@@ -24,24 +27,37 @@ MAX_DISTANCE = 3
 BITS = 64
 
 
-def plain_line(line: Column) -> Column:
-    """The line's letters in lower case, every digit as ``0``, and one space for all between them."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\p{N}", "0"), r"[^\p{L}\p{M}0]+", " "))
+WORDS_AT_A_TIME = 1 << 16
 
+# What becomes of each byte of a lower-cased text: digits turn to 0, and line breaks, letters and all bytes
+# of characters outside ASCII stay.
+PLAIN_BYTES = bytes(ord("0") if chr(b) in "123456789" else b if chr(b) in "\n0" or chr(b).isalpha() or b > 127 else 32
+                    for b in range(256))
+OTHER_DIGIT, OTHER_MARK = regex.compile(r"[^\x00-\x7F\P{N}]"), regex.compile(r"[^\x00-\x7F\p{L}\p{M}]+")
 
-@F.arrow_udf(LongType())
-def line_fingerprint(lines: pa.Array) -> pa.Array:
-    """SimHash of each line's words: a bit is set if it is in over half of the words' hashes."""
-    words = [line.encode("utf-8", "surrogatepass").split() or [b""] for line in lines.to_pylist()]
-    prints = []
-    for start in range(0, len(words), 2048):
-        part = words[start:start + 2048]
-        sizes = np.array([len(w) for w in part])
-        hashes = word_hashes([w for line in part for w in line])
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        counts = np.add.reduceat(bits, np.concatenate([[0], np.cumsum(sizes)[:-1]]), axis=0, dtype=np.int32)
-        prints.append(np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view(np.int64).ravel())
-    return pa.array(np.concatenate(prints) if prints else np.zeros(0, np.int64))
+
+def plain_lines(text: str) -> list[bytes]:
+    """The text's lines with their letters in lower case, every digit as ``0``, and spaces for all else."""
+    text = text.lower()
+    if not text.isascii():
+        text = OTHER_MARK.sub(" ", OTHER_DIGIT.sub("0", text))
+    return text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES).split(b"\n")
+
+
+def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
+    """SimHash of each line's words: a bit is set if it is in over half of the words' hashes.
+
+    Counts are kept in single bytes, eight to a number, so long lines are summed 255 words at a time.
+    """
+    sizes = np.array([len(words) for words in lines])
+    hashes = word_hashes([word for words in lines for word in words])
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    starts = np.repeat(np.cumsum(sizes) - sizes - 255 * first, pieces) + 255 * np.arange(pieces.sum())
+    sums = np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8)
+    counts = np.add.reduceat(sums, first, axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view(np.int64).ravel()
 
 
 def block_masks(lines: int, max_distance: int) -> list[int]:
@@ -62,7 +78,7 @@ def block_masks(lines: int, max_distance: int) -> list[int]:
 @F.arrow_udf(StringType())
 def coded_words(lines: pa.Array) -> pa.Array:
     """Each line with one character for each word, chosen by the word's hash."""
-    hashes = (word_hashes(line.encode("utf-8", "surrogatepass").split()) for line in lines.to_pylist())
+    hashes = (word_hashes(plain_lines(line)[0].split()) for line in lines.to_pylist())
     return pa.array([(h % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2").tobytes().decode("utf-16-le")
                      for h in hashes], pa.string())
 
@@ -78,11 +94,32 @@ def close_texts(a: Column, b: Column, similarity: float) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, text`` for every line with a letter or digit; ``line`` counts from 0."""
-    lines = docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    # a generator of one row keeps Spark from working out the plain line anew wherever it is used
-    plain = F.inline(F.array(F.struct(plain_line(F.col("text")).alias("text"))))
-    return lines.select("doc_id", "line", plain).where("text <> ''")
+    """``doc_id, line, digest, fp, words`` for every line with a letter or digit; ``line`` counts from 0."""
+
+    def described(found: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
+        doc_ids, numbers, lines = zip(*found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
+             pa.array([xxhash.xxh3_128_digest(b" ".join(words)) for words in lines], pa.binary()),
+             pa.array(line_fingerprints(lines)), pa.array([len(words) for words in lines], pa.int32())],
+            ["doc_id", "line", "digest", "fp", "words"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                for number, line in enumerate(plain_lines(text.as_py())):
+                    if words := line.split():
+                        found.append((doc_id, number, words))
+                        held += len(words)
+                        if held >= WORDS_AT_A_TIME:
+                            yield described(found)
+                            found, held = [], 0
+        if found:
+            yield described(found)
+
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(
+        read, "doc_id long, line int, digest binary, fp long, words int")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -94,15 +131,14 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance
     without a doc_id are left alone, and rows that repeat one are read as one document. Null texts
     and empty tables have no lines.
     """
-    digest = F.unhex(F.md5("text")).alias("digest")
-    lines = written(document_lines(docs).select("doc_id", "line", digest, line_fingerprint(F.col("text")).alias("fp"),
-                                                F.size(F.split("text", " ")).alias("words")), "lines")
+    lines = written(document_lines(docs), "lines")
     distinct = written(
-        lines.groupBy("digest", "fp", "words").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+        lines.groupBy("digest", "fp", "words").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
         .withColumn("id", F.monotonically_increasing_id()), "distinct-lines")  # the ids hold once they are written
     groups = _line_groups(docs, distinct, similarity, max_distance)
 
-    grouped = distinct.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    repeated = distinct.join(groups, "id", "left").where("copies > 1 OR component_id IS NOT NULL")
+    grouped = repeated.withColumn("component_id", F.coalesce("component_id", "id"))
     keepers = grouped.groupBy("component_id").agg(F.min("first").alias("kept"))
     kept = written(grouped.join(keepers, "component_id").select("digest", "kept"), "kept-lines")
     return (lines.join(kept, "digest").where(F.struct("doc_id", "line") != F.col("kept"))
@@ -135,12 +171,13 @@ def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float, max_di
         both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # few rows, much work
         return both.where(close_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
 
-    hashed = by_block(distinct.select("id", "fp", "words", "first"))
-    paired = written(meeting(hashed, hashed, F.col("a.id") != F.col("b.id"), "left_semi")
-                     .select("id", "fp", "words", "first").distinct(), "paired-lines")
+    hashed = by_block(distinct.select("id", "fp", "words")).withColumn("block", F.xxhash64("mask", "bits"))
+    shared = written(with_equal_neighbour(hashed, "block", "id"), "shared-blocks")
+    paired = meeting(shared, shared, F.col("a.id") != F.col("b.id"), "left_semi").select("id", "fp", "words").distinct()
+    paired = written(paired.join(distinct.select("id", "first"), "id"), "paired-lines")
     wanted = paired.groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", F.inline("wanted")).select(
-        "id", coded_words(plain_line(F.get(F.split("text", "\n"), F.col("line")))).alias("text")).dropDuplicates(["id"]),
+        "id", coded_words(F.get(F.split("text", "\n"), F.col("line"))).alias("text")).dropDuplicates(["id"]),
         "line-texts")
 
     blocks = by_block(paired.select("id", "fp", "words"))

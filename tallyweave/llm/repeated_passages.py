@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.llm.common import written
+from tallyweave.llm.common import with_equal_neighbour, written
 from tallyweave.llm.runs import run_hashes, word_hashes
 
 MIN_WORDS = 50
@@ -69,35 +69,6 @@ def _joined(rows_of):
     return run
 
 
-def with_equal_neighbour(suffixes: DataFrame) -> DataFrame:
-    """Sort the array and keep the suffixes that begin like the one before or after them.
-
-    The sort cuts the array anywhere, even between equal suffixes, so a frequent one is no burden to
-    a single task. The outermost of each cut can't see their other neighbour and are kept too; the
-    exact comparison that follows drops them if they are alone.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, held = None, None  # the last suffix is held until its successor is known
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            heads = table.column("head").to_numpy()
-            like_next = heads[:-1] == heads[1:]
-            like_last = np.concatenate([[before is None or before == heads[0]], like_next])
-            keep = (like_last[:-1] | like_next)
-            yield table.slice(0, len(heads) - 1).filter(pa.array(keep))
-            if len(heads) > 1:
-                before = heads[-2]
-            held = table.slice(len(heads) - 1)
-        if held is not None:
-            yield held
-
-    return suffixes.repartitionByRange("head", "doc_id", "at").sortWithinPartitions("head", "doc_id", "at").mapInArrow(
-        compare, suffixes.schema)
-
-
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, neighbourhood: int = NEIGHBOURHOOD) -> DataFrame:
     """``doc_id, start, stop, first``: where documents hold passages that other documents hold too.
 
@@ -111,7 +82,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, neighbourhood
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     suffixes = written(sparse_suffixes(texts, min_words, neighbourhood), "suffixes")
-    shared = written(with_equal_neighbour(suffixes), "shared-suffixes")
+    shared = written(with_equal_neighbour(suffixes, "head", "doc_id", "at"), "shared-suffixes")
     anchors = shared.groupBy("doc_id").agg(F.collect_set("at").alias("anchors"))  # no more than the text has words
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
