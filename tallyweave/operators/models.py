@@ -1,7 +1,7 @@
 """Learned figures over activity: next-week subject forecasts and user behaviour segments.
 
-Both are fitted on the cluster: the forecast is a per-series least-squares line whose sums
-are ordinary aggregates, and the segments come from Spark ML's distributed k-means.
+Both are fitted on the cluster: the forecast learns from ordinary aggregates how histories went
+on, and the segments come from Spark ML's distributed k-means.
 """
 
 from __future__ import annotations
@@ -15,37 +15,33 @@ from tallyweave.config import DAY_MS
 KNOWN_EVENT_TYPES = ("view", "click", "scroll", "share", "like", "comment", "purchase", "drag")
 
 
-def subject_next_week_forecast(events: DataFrame, as_of_ms: int, history_days: int = 28,
-                               horizon_days: int = 7) -> DataFrame:
-    """Forecast each (city, subject)'s events for the ``horizon_days`` after ``as_of``.
+def subject_next_week_forecast(events: DataFrame, as_of_ms: int, history_days: int = 28) -> DataFrame:
+    """Forecast the events of each city's subjects in the week after ``as_of``, for those with a history.
 
-    Training data: daily event counts over the ``history_days`` before ``as_of`` (days without
-    events count as 0). Per series a least-squares line y = a + b*x is fitted, x being the day
-    index 0..n-1. Only sum(y) and sum(x*y) depend on the data - both plain aggregates over the
-    non-empty days - while n, sum(x) and sum(x^2) are constants. The forecast is the sum of the
-    line over the next days, each day clipped at zero.
+    Most subjects have few events, and one that had a single event in four weeks rarely gets the
+    quarter of an event that its average promises. How much of its history a subject repeats in the
+    next week is therefore learned from the week before ``as_of``: from all subjects that had about
+    as many events in the ``history_days`` before that week. Where no subject had, it is the average.
     """
-    n = history_days
-    start = as_of_ms - n * DAY_MS
-    sx = n * (n - 1) / 2.0
-    sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    daily = (events.filter((F.col("event_ts") >= start) & (F.col("event_ts") < as_of_ms))
-             .withColumn("_x", F.floor((F.col("event_ts") - F.lit(start)) / F.lit(DAY_MS)))
-             .groupBy("city", "subject_type", "subject_id", "_x").agg(F.count(F.lit(1)).alias("_y")))
-    sums = daily.groupBy("city", "subject_type", "subject_id").agg(
-        F.sum("_y").cast("double").alias("_sy"), F.sum(F.col("_x") * F.col("_y")).cast("double").alias("_sxy"),
-        F.sum(F.when(F.col("_x") >= n - 7, F.col("_y")).otherwise(0)).cast("bigint").alias("last_week_events"))
-    slope = (F.lit(n) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("_sy") - slope * F.lit(sx)) / F.lit(n)
-    fitted = sums.withColumn("trend_per_day", slope).withColumn("_a", intercept)
-    days = [F.greatest(F.lit(0.0), F.col("_a") + F.col("trend_per_day") * F.lit(float(x)))
-            for x in range(n, n + horizon_days)]
-    forecast = days[0]
-    for d in days[1:]:
-        forecast = forecast + d
-    return fitted.select("city", "subject_type", "subject_id",
-                         F.col("_sy").cast("bigint").alias("history_events"), "last_week_events",
-                         "trend_per_day", forecast.alias("forecast_next_week"))
+    series = ["city", "subject_type", "subject_id"]
+
+    def events_between(first_day: int, last_day: int):
+        inside = (F.col("event_ts") >= as_of_ms - first_day * DAY_MS) & (F.col("event_ts") < as_of_ms - last_day * DAY_MS)
+        return F.count(F.when(inside, 1))
+
+    def size_class(n: str):
+        return F.floor(4 * F.log2(n))  # one for each number up to 8, then wider ones
+
+    counts = (events.filter((F.col("event_ts") >= as_of_ms - (history_days + 7) * DAY_MS) & (F.col("event_ts") < as_of_ms))
+              .groupBy(*series).agg(events_between(history_days, 0).alias("history_events"),
+                                    events_between(7, 0).alias("last_week_events"),
+                                    events_between(history_days + 7, 7).alias("_earlier_events")))
+    repeated = (counts.filter("_earlier_events > 0").groupBy(size_class("_earlier_events").alias("_class"))
+                .agg((F.sum("last_week_events") / F.sum("_earlier_events")).alias("_share")))
+    known = counts.filter("history_events > 0").withColumn("_class", size_class("history_events"))
+    share = F.coalesce("_share", F.lit(7 / history_days))
+    return known.join(repeated, "_class", "left").select(
+        *series, "history_events", "last_week_events", (F.col("history_events") * share).alias("forecast_next_week"))
 
 
 def user_activity_features(events: DataFrame) -> DataFrame:

@@ -60,23 +60,26 @@ def test_delay_quantiles_rank_bounds(spark):
             assert (values <= v).mean() >= q - 0.01
 
 
-def test_forecast_matches_least_squares(spark):
-    d = tables("sf0.001")
-    events = ev.event_rows(spark.read.parquet(d + "/activity_events.parquet"))
-    got = rows_of(models.subject_next_week_forecast(events, AS_OF))
-    history = events.filter((F.col("event_ts") >= AS_OF - 28 * DAY_MS) & (F.col("event_ts") < AS_OF)).collect()
-    series: dict = {}
-    for r in history:
-        key = (r.city, r.subject_type, r.subject_id)
-        series.setdefault(key, np.zeros(28))[(r.event_ts - (AS_OF - 28 * DAY_MS)) // DAY_MS] += 1
-    assert {(g["city"], g["subject_type"], g["subject_id"]) for g in got} == set(series)
-    for g in got[:200]:
-        y = series[(g["city"], g["subject_type"], g["subject_id"])]
-        slope, intercept = np.polyfit(np.arange(28), y, 1)
-        expected = sum(max(0.0, intercept + slope * x) for x in range(28, 35))
-        assert abs(g["trend_per_day"] - slope) < 1e-9
-        assert abs(g["forecast_next_week"] - expected) < 1e-6
-        assert g["last_week_events"] == int(y[21:].sum())
+def test_forecast_beats_the_average_on_a_held_out_week(spark):
+    events = ev.event_rows(spark.read.parquet(tables("sf0.1") + "/activity_events.parquet"))
+    as_of = AS_OF - 7 * DAY_MS
+    series = ["city", "subject_type", "subject_id"]
+    week = events.filter((F.col("event_ts") >= as_of) & (F.col("event_ts") < AS_OF)).groupBy(*series).count()
+    came = {tuple(r)[:3]: r["count"] for r in week.collect()}
+    got = rows_of(models.subject_next_week_forecast(events, as_of))
+    actual = np.array([came.get(tuple(g[c] for c in series), 0) for g in got])
+    error = lambda forecasts: np.abs(np.array(forecasts) - actual).mean()
+    assert error([g["forecast_next_week"] for g in got]) < 0.9 * error([g["history_events"] / 4 for g in got])
+    assert error([g["forecast_next_week"] for g in got]) < 0.9 * error([g["last_week_events"] for g in got])
+
+
+def test_forecast_learns_from_subjects_of_the_same_size(spark):
+    # Invented events: of two subjects with one event in the earlier weeks, one had another last week.
+    at = lambda days, subject: ("A", "article", subject, AS_OF - days * DAY_MS)
+    events = spark.createDataFrame([at(20, 1), at(3, 1), at(20, 2), at(2, 3)],
+                                   "city string, subject_type string, subject_id int, event_ts long")
+    got = {r.subject_id: r.forecast_next_week for r in models.subject_next_week_forecast(events, AS_OF).collect()}
+    assert got == {1: 2 * 7 / 28, 2: 0.5, 3: 0.5}
 
 
 def test_segments_are_nearest_centres(spark):

@@ -161,10 +161,24 @@ def test_late_drop_counts_rows_behind_the_watermark(spark, scratch):
     se.late_event_drop_stream(spark, source, root, lateness="2 hours")
     _arrive(spark, f"{scratch}/b", source, _part_names(f"{scratch}/b"))
     se.late_event_drop_stream(spark, source, root, lateness="2 hours")
-    dropped = spark.read.parquet(f"{root}/dropped").agg(F.sum("dropped")).first()[0]
-    assert dropped == 1
-    windows = {(r.window_start.hour, r.events) for r in spark.read.parquet(f"{root}/windows").collect()}
-    assert (0, 1) in windows
+    assert [(r.window_start.hour, r.events, r.dropped_late_rows)
+            for r in se.late_event_drop_result(spark, root).collect()] == [(0, 1, 1)]
+
+
+def test_late_drop_loses_no_row_when_files_arrive_together(spark, scratch):
+    # Invented rows in three files of one run: hours 0 and 20, then a late one, then hour 40 and two late ones.
+    hours = [(0, 20), (1,), (40, 1, 21)]
+    source, root = f"{scratch}/source", f"{scratch}/state"
+    for n, batch in enumerate(hours):
+        rows = [("A", 1_736_294_400_000 + hour * 3_600_000) for hour in batch]
+        spark.createDataFrame(rows, "city string, event_ts bigint").coalesce(1).write.parquet(f"{scratch}/{n}")
+        _arrive(spark, f"{scratch}/{n}", source, _part_names(f"{scratch}/{n}"))
+    se.late_event_drop_stream(spark, source, root, max_files_per_trigger=1)
+    closed = se.late_event_drop_result(spark, root).collect()
+    emitted = spark.read.parquet(f"{root}/windows").agg(F.sum("events")).first()[0]
+    assert sum(r.events for r in closed) == emitted
+    assert sum(r.events + r.dropped_late_rows for r in closed) == 5  # hour 40 is still open
+    assert sum(r.dropped_late_rows for r in closed) >= 1
 
 
 def test_summary_over_json_lines_text_files(spark, scratch):
