@@ -20,6 +20,9 @@ from tallyweave.config import DAY_MS, HOUR_MS
 from tallyweave.functions.time import in_window
 from tallyweave.operators.events import GROUP_KEYS
 
+WEEK_MS = 7 * DAY_MS
+FIRST_MONDAY_MS = 4 * DAY_MS  # 1970-01-05
+
 IDENTITY = ("event_id", "user_id", "city", "event_type", "event_ts", "subject")
 
 
@@ -169,3 +172,22 @@ def event_delay_quantiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .groupBy("city").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("city", "rows", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p90"), F.col("_q")[2].cast("bigint").alias("p99")))
+
+
+def weekly_user_retention(events: DataFrame) -> DataFrame:
+    """How many of the users who first appeared in a week were active again in each later week.
+
+    Weeks begin on Monday at 00:00 UTC. Events without a user or a time are left out, and weeks in
+    which nobody of a cohort was active give no row.
+    """
+    into_week = F.pmod(F.col("event_ts") % WEEK_MS - FIRST_MONDAY_MS, F.lit(WEEK_MS))
+    weeks = events.filter("user_id IS NOT NULL AND event_ts IS NOT NULL").select(
+        "user_id", (F.col("event_ts") - into_week).alias("week"))
+    users = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    active = (users.select("cohort_week", F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", ((F.col("week") - F.col("cohort_week")) / WEEK_MS).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = active.filter("weeks_later = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "cohort_week").select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -36,6 +36,10 @@ def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.user_activity_profile(_raw(spark, tables_dir))
 
 
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return act.weekly_user_retention(_raw(spark, tables_dir))
+
+
 def user_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
     return act.user_sessions(_raw(spark, tables_dir), gap_ms)
 
@@ -70,6 +74,18 @@ FROM activity_events
 GROUP BY event_id, user_id, city, event_type, event_ts, subject
 """
 
+WEEKLY_USER_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT user_id, epoch_ms(date_trunc('week', make_timestamp(event_ts * 1000))::TIMESTAMP) AS week
+  FROM activity_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 604800000 AS INT) AS weeks_later, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week, cohort_users
+"""
+
 DUPLICATE_EVENT_IDS_SQL = """
 SELECT event_id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT (user_id, city, event_type, event_ts, subject)) AS BIGINT) AS versions

@@ -40,6 +40,7 @@ PAIRS = [
     (at.late_event_audit, at.LATE_EVENT_AUDIT_SQL),
     (at.user_activity_profile, at.USER_ACTIVITY_PROFILE_SQL),
     (at.user_sessions, at.USER_SESSIONS_SQL),
+    (at.weekly_user_retention, at.WEEKLY_USER_RETENTION_SQL),
     (wt.drop_empty_lines, wt.DROP_EMPTY_LINES_SQL),
     (wt.tokenize_words, wt.TOKENIZE_WORDS_SQL),
     (wt.filter_by_pattern, wt.FILTER_BY_PATTERN_SQL),
