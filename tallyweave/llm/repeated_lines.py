@@ -1,15 +1,17 @@
 """Lines that recur in almost the same words, in one document or in many.
 
-Lines are compared without case, digits, punctuation and layout. Each gets a SimHash of its words.
-Lines whose hashes differ in few bits must agree on some blocks of the bits, so they meet in a join
-on those blocks; the edit distance between their words then decides. Of every group of lines that such
-links connect, only the first occurrence stays.
+Lines are compared without case, digits, punctuation and layout. A few changed words leave some runs of
+neighbouring words whole. So each line is filed under those of its runs with the smallest hashes, as many
+as two similar lines need to share one, and lines that meet there at about the same place are
+candidates; the edit distance between their words then decides. Of every group of lines that such links
+connect, only the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyweave.llm.common import connected_groups, with_equal_neighbour, written
-from tallyweave.llm.runs import word_hashes
+from tallyweave.llm.runs import run_hashes, word_hashes
 
 SIMILARITY = 0.8
-MAX_DISTANCE = 3
-BITS = 64
-
+RUN_WORDS = 3
+MISS_CHANCE = 1e-3
 
 WORDS_AT_A_TIME = 1 << 16
 
@@ -44,35 +45,45 @@ def plain_lines(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES).split(b"\n")
 
 
-def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """SimHash of each line's words: a bit is set if it is in over half of the words' hashes.
+@lru_cache(1 << 16)
+def run_counts(words: int, similarity: float) -> dict[int, int]:
+    """How many runs a line of so many words is filed under, by the length of the runs.
 
-    Counts are kept in single bytes, eight to a number, so long lines are summed 255 words at a time.
+    An edit breaks no more runs than a run has words, so the longer of two similar lines keeps at least
+    ``kept`` of its own. In any order of all runs, the first one kept comes after the broken ones at the
+    latest. In a random order it comes much earlier in long lines, which need fewer for ``MISS_CHANCE``.
     """
+    counts: dict[int, int] = {}
+    for longer in range(words, int(words / similarity + 1e-9) + 1):
+        edits = int(longer * (1 - similarity) + 1e-9)
+        if edits:  # else only equal lines are similar
+            length = max(1, min(RUN_WORDS, longer // (edits + 1)))
+            kept = max(1, longer - length + 1 - length * edits)
+            chance = kept / (kept + 2 * length * edits)
+            count = min(words - length + 2 - kept, math.ceil(math.log(MISS_CHANCE) / math.log(1 - chance)))
+            counts[length] = max(counts.get(length, 0), count)
+    return counts
+
+
+def filed_runs(lines: list[list[bytes]], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``line, run, at``: the runs with the smallest hashes of each line, and the words before them."""
     sizes = np.array([len(words) for words in lines])
     hashes = word_hashes([word for words in lines for word in words])
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    pieces = -(-sizes // 255)
-    first = np.cumsum(pieces) - pieces
-    starts = np.repeat(np.cumsum(sizes) - sizes - 255 * first, pieces) + 255 * np.arange(pieces.sum())
-    sums = np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8)
-    counts = np.add.reduceat(sums, first, axis=0, dtype=np.int32)
-    return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view(np.int64).ravel()
-
-
-def block_masks(lines: int, max_distance: int) -> list[int]:
-    """Masks of the bits on which two close hashes agree at least once.
-
-    With ``b`` blocks, ``max_distance`` differing bits leave ``b - max_distance`` blocks equal. More
-    blocks make longer keys, which keeps the chance meetings of many lines few.
-    """
-    blocks = max_distance + 1
-    while blocks < 2 * max_distance and BITS * (blocks - max_distance) / blocks < np.log2(max(lines, 1)) - 4:
-        blocks += 1
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [sum(1 << bit for bit in range(a, b)) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, blocks - max_distance)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    owners, starts = np.repeat(np.arange(len(lines)), sizes), np.cumsum(sizes) - sizes
+    wanted = [run_counts(size, similarity) for size in sizes.tolist()]
+    found = []
+    for length in sorted({length for counts in wanted for length in counts}):
+        limits = np.array([counts.get(length, 0) for counts in wanted])
+        runs = run_hashes(hashes, length)
+        at = np.flatnonzero((owners[:len(runs)] == owners[length - 1:]) & (limits[owners[:len(runs)]] > 0))
+        at = at[np.lexsort((runs[at], owners[at]))]  # equal runs stay in the order of the line
+        new = np.ones(len(at), bool)
+        new[1:] = (runs[at[1:]] != runs[at[:-1]]) | (owners[at[1:]] != owners[at[:-1]])
+        at = at[new]
+        line = owners[at]
+        at = at[np.arange(len(at)) - np.searchsorted(line, line) < limits[line]]
+        found.append((owners[at], runs[at].view(np.int64), at - starts[owners[at]]))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
 
 
 @F.arrow_udf(StringType())
@@ -93,16 +104,8 @@ def close_texts(a: Column, b: Column, similarity: float) -> Column:
     return F.when(within(F.least(allowed, F.lit(8))), True).otherwise((allowed > 8) & within(allowed))
 
 
-def document_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, digest, fp, words`` for every line with a letter or digit; ``line`` counts from 0."""
-
-    def described(found: list[tuple[int, int, list[bytes]]]) -> pa.RecordBatch:
-        doc_ids, numbers, lines = zip(*found)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()),
-             pa.array([xxhash.xxh3_128_digest(b" ".join(words)) for words in lines], pa.binary()),
-             pa.array(line_fingerprints(lines)), pa.array([len(words) for words in lines], pa.int32())],
-            ["doc_id", "line", "digest", "fp", "words"])
+def _from_lines(docs: DataFrame, described, schema: str) -> DataFrame:
+    """Hand the ``doc_id``, number and words of all lines with a letter or digit to ``described``, many at a time."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -113,29 +116,57 @@ def document_lines(docs: DataFrame) -> DataFrame:
                         found.append((doc_id, number, words))
                         held += len(words)
                         if held >= WORDS_AT_A_TIME:
-                            yield described(found)
+                            yield described(*zip(*found))
                             found, held = [], 0
         if found:
-            yield described(found)
+            yield described(*zip(*found))
+
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(read, schema)
 
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(
-        read, "doc_id long, line int, digest binary, fp long, words int")
 
+def _digests(lines: list[list[bytes]]) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(b" ".join(words)) for words in lines]
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance: int = MAX_DISTANCE) -> DataFrame:
+
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, digest`` for every line with a letter or digit; ``line`` counts from 0."""
+
+    def described(doc_ids, numbers, lines) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(_digests(lines), pa.binary())],
+            ["doc_id", "line", "digest"])
+
+    return _from_lines(docs, described, "doc_id long, line int, digest binary")
+
+
+def line_runs(docs: DataFrame, similarity: float) -> DataFrame:
+    """``run, id, at, words``: the runs that lines are filed under; ``id`` is the first half of the line's digest."""
+
+    def described(doc_ids, numbers, lines) -> pa.RecordBatch:
+        lines = list({digest: words for digest, words in zip(_digests(lines), lines)}.items())
+        ids = np.frombuffer(b"".join(digest[:8] for digest, _ in lines), ">i8").astype(np.int64)
+        sizes = np.array([len(words) for _, words in lines], np.int32)
+        line, run, at = filed_runs([words for _, words in lines], similarity)
+        return pa.RecordBatch.from_arrays([pa.array(run), pa.array(ids[line]), pa.array(at.astype(np.int32)),
+                                           pa.array(sizes[line])], ["run", "id", "at", "words"])
+
+    return _from_lines(docs, described, "run long, id long, at int, words int")
+
+
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, line, kept_doc_id, kept_line``: every line to drop, and the occurrence that stays for it.
 
-    Two lines are linked if their SimHashes differ in at most ``max_distance`` bits and no more than
-    ``1 - similarity`` of the longer one's words must be changed, added or dropped to get the other. The occurrence with the smallest doc_id
-    and line of each connected group stays. Lines without a letter or digit are never dropped. Rows
-    without a doc_id are left alone, and rows that repeat one are read as one document. Null texts
-    and empty tables have no lines.
+    Two lines are linked if no more than ``1 - similarity`` of the longer one's words must be changed,
+    added or dropped to get the other. The occurrence with the smallest doc_id and line of each
+    connected group stays. Lines without a letter or digit are never dropped. Rows without a doc_id are
+    left alone, and rows that repeat one are read as one document. Null texts and empty tables have no
+    lines.
     """
     lines = written(document_lines(docs), "lines")
-    distinct = written(
-        lines.groupBy("digest", "fp", "words").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id()), "distinct-lines")  # the ids hold once they are written
-    groups = _line_groups(docs, distinct, similarity, max_distance)
+    start_of_digest = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
+    distinct = written(lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
+                       .withColumn("id", start_of_digest), "distinct-lines")
+    groups = _line_groups(docs, distinct, similarity)
 
     repeated = distinct.join(groups, "id", "left").where("copies > 1 OR component_id IS NOT NULL")
     grouped = repeated.withColumn("component_id", F.coalesce("component_id", "id"))
@@ -145,24 +176,19 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance
             .select("doc_id", "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line")))
 
 
-def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float, max_distance: int) -> DataFrame:
+def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
     """``id, component_id`` of the distinct lines that are linked to others.
 
     A large group of near copies would give a pair for every two of them. So each line is first
-    compared with one other for each block it has, which connects most of such a group, and then
-    only with lines that are still in other groups.
+    compared with one other for each run it is filed under, which connects most of such a group, and
+    then only with lines that are still in other groups.
     """
-    masks = F.array(*(F.lit(m) for m in block_masks(distinct.count(), max_distance)))
-
-    def by_block(rows: DataFrame) -> DataFrame:
-        blocks = rows.select("*", F.posexplode(masks).alias("mask", "bits"))
-        return blocks.withColumn("bits", F.col("fp").bitwiseAND(F.col("bits")))
 
     def meeting(rows: DataFrame, others: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
-        alike = (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_distance) & (
-            F.least("a.words", "b.words") >= F.greatest("a.words", "b.words") * similarity - 1e-9)
-        same_block = (F.col("a.mask") == F.col("b.mask")) & (F.col("a.bits") == F.col("b.bits"))
-        return rows.alias("a").join(others.alias("b"), same_block & condition & alike, how)
+        before, longer = F.col("a.at") - F.col("b.at"), F.col("a.words") - F.col("b.words")
+        moved = F.abs(before) + F.abs(longer - before)  # words that were added or dropped on both sides of the run
+        near = moved <= F.greatest("a.words", "b.words") * (1 - similarity) + 1e-9
+        return rows.alias("a").join(others.alias("b"), (F.col("a.run") == F.col("b.run")) & condition & near, how)
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -171,30 +197,27 @@ def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float, max_di
         both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # few rows, much work
         return both.where(close_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
 
-    hashed = by_block(distinct.select("id", "fp", "words")).withColumn("block", F.xxhash64("mask", "bits"))
-    shared = written(with_equal_neighbour(hashed, "block", "id"), "shared-blocks")
-    paired = meeting(shared, shared, F.col("a.id") != F.col("b.id"), "left_semi").select("id", "fp", "words").distinct()
-    paired = written(paired.join(distinct.select("id", "first"), "id"), "paired-lines")
-    wanted = paired.groupBy("first.doc_id").agg(F.collect_list(F.struct("id", "first.line")).alias("wanted"))
+    shared = written(with_equal_neighbour(line_runs(docs, similarity), "run", "id").distinct(), "shared-runs")
+    runs = written(meeting(shared, shared, F.col("a.id") != F.col("b.id"), "left_semi"), "paired-runs")
+    wanted = (runs.select("id").distinct().join(distinct, "id").groupBy("first.doc_id")
+              .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")))
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", F.inline("wanted")).select(
         "id", coded_words(F.get(F.split("text", "\n"), F.col("line"))).alias("text")).dropDuplicates(["id"]),
         "line-texts")
 
-    blocks = by_block(paired.select("id", "fp", "words"))
-    leaders = blocks.groupBy("mask", "bits").agg(F.min(F.struct("id", "fp", "words")).alias("lead")).select("mask", "bits", "lead.*")
-    spokes = written(linked(meeting(blocks, leaders, F.col("a.id") > F.col("b.id"))), "line-links")
-    so_far = paired.select("id", "fp", "words").join(connected_groups(docs.sparkSession, spokes), "id", "left")
-    so_far = written(so_far.withColumn("group", F.coalesce("component_id", "id")).drop("component_id"), "line-groups")
-    blocks = by_block(so_far)
-    mixed = blocks.groupBy("mask", "bits").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    blocks = blocks.join(mixed, ["mask", "bits"], "left_semi")
+    leaders = runs.groupBy("run").agg(F.min(F.struct("id", "at", "words")).alias("lead")).select("run", "lead.*")
+    spokes = written(linked(meeting(runs, leaders, F.col("a.id") > F.col("b.id"))), "line-links")
+    runs = runs.join(connected_groups(docs.sparkSession, spokes), "id", "left")
+    runs = written(runs.withColumn("group", F.coalesce("component_id", "id")).drop("component_id"), "line-groups")
+    mixed = runs.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    runs = runs.join(mixed, "run", "left_semi")
     apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
-    return connected_groups(docs.sparkSession, spokes.union(linked(meeting(blocks, blocks, apart))))
+    return connected_groups(docs.sparkSession, spokes.union(linked(meeting(runs, runs, apart))))
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one; all other columns and rows stay."""
-    surplus = written(repeated_lines(docs, similarity, max_distance).groupBy(F.col("doc_id").alias("_doc_id"))
+    surplus = written(repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc_id"))
                       .agg(F.collect_set("line").alias("_surplus")), "surplus-lines")
     rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_surplus", i))
     text = F.when(F.col("_surplus").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))

@@ -224,6 +224,18 @@ def test_repeated_lines(spark):
     assert kept == {0: texts[0], 1: "---\n---", 2: None, 3: "", 4: ""}
 
 
+def test_short_lines_with_changed_words(spark):
+    texts, rng, letters = [], random.Random(4), str.maketrans("0123456789", "abcdefghij")
+    for i, size in enumerate([5, 6, 9, 10, 14, 25, 40, 50, 80, 120] * 6):
+        line = prose(1000 + i, size).translate(letters)
+        words = line.split()
+        for place in rng.sample(range(size), size // 5):
+            words[place] = "changed"
+        texts += [line, " ".join(words)]
+    found = repeated_lines.repeated_lines(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.kept_doc_id) for r in found} == {(i + 1, i) for i in range(0, len(texts), 2)}
+
+
 # --- Mixing
 
 def test_mix_reaches_its_targets(spark):
