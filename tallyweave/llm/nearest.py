@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.llm.common import written
@@ -92,12 +93,25 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows that have a direction: no null, zero or non-finite vector, and all of one length."""
+    """The rows that have a direction: no null, zero or non-finite vector."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = vectors.select("vec_id", F.col("embedding").cast("array<double>")).where(
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    length = sound.agg(F.max(F.size("embedding"))).first()[0]
-    return sound.where(F.size("embedding") == F.lit(length))
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The batches cut into such with vectors of one length."""
+    for batch in batches:
+        lengths = batch.column("embedding").value_lengths()
+        for length in lengths.unique().to_pylist():
+            yield length, batch.filter(pc.equal(lengths, length))
+
+
+def _for_length(values: dict[int, float], otherwise: float) -> Column:
+    """What ``values`` holds for the length of the row's vector."""
+    if not values:
+        return F.lit(otherwise)
+    return F.element_at(F.create_map(*(F.lit(x) for pair in values.items() for x in pair)), F.size("embedding"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TREES,
@@ -109,8 +123,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TR
     to the smaller vec_id. A query opens ``leaf_share`` of all leaves. The trees are grown on about
     ``SAMPLE_VECTORS`` vectors at most, and every vector is then put into a leaf of each.
 
-    Vectors that are null, zero, or hold a null or a non-finite number take no part, and neither do
-    those shorter than the longest. Equal vectors are searched once; of each, the ``k + 1`` rows
+    Vectors that are null, zero, or hold a null or a non-finite number take no part. Vectors of
+    different lengths can't be compared, so each length has trees and neighbours of its own. Equal vectors are searched once; of each, the ``k + 1`` rows
     with the smallest ids are kept, as no other can be among the ``k`` nearest of any query.
     """
     usable = _usable(vectors)
@@ -121,29 +135,33 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TR
     queries = written(usable.where(is_query).join(distinct.select("id", "embedding"), "embedding")
                       .select(F.col("vec_id").alias("query_id"), "id"), "queries")
 
-    count = distinct.count()
+    length = F.size("embedding")
+    counts = {row.length: row.n for row in distinct.groupBy(length.alias("length")).agg(F.count("*").alias("n")).collect()}
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
-    sample = distinct.where(share < SAMPLE_VECTORS / max(count, 1)).select("id", "embedding")
-    sample = _vectors(sample.toArrow().sort_by("id")["embedding"])
-    depth = min(MAX_DEPTH, max(0, (len(sample) // 64).bit_length() - 1))
-    rng = np.random.default_rng(seed)
-    forest = [grow_tree(_unit(sample), depth, rng) for _ in range(trees)] if len(sample) else []
-    wanted = max(3 * trees, round(leaf_share * trees * 2**depth))  # small forests are searched almost whole
-    slices = -(-count // (GROUP_ROWS << depth)) or 1  # of a leaf, so that no task holds more than some thousand rows
+    sampled = distinct.where(share < _for_length({size: SAMPLE_VECTORS / n for size, n in counts.items()}, 0.0))
+    sampled = sampled.select("id", "embedding").toArrow().sort_by("id").combine_chunks()
+    samples = {size: _vectors(rows.column("embedding")) for size, rows in _by_length(sampled.to_batches())}
+    forests, wanted, slices = {}, {}, {}
+    for size, count in counts.items():
+        sample = samples.get(size, np.zeros((0, size)))
+        depth = min(MAX_DEPTH, max(0, (len(sample) // 64).bit_length() - 1))
+        rng = np.random.default_rng(seed)
+        forests[size] = [grow_tree(_unit(sample), depth, rng) for _ in range(trees)]
+        wanted[size] = max(3 * trees, round(leaf_share * trees * 2**depth))  # small forests are searched almost whole
+        slices[size] = -(-count // (GROUP_ROWS << depth))  # of a leaf, so that no task holds more than some thousand rows
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                unit = _unit(_vectors(batch.column("embedding")))
-                for t, tree in enumerate(forest):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(unit), t), pa.int32()), pa.array(tree.leaves(unit), pa.int32()),
-                         *batch.columns], ["tree", "leaf", "id", "embedding"])
+        for size, batch in _by_length(batches):
+            unit = _unit(_vectors(batch.column("embedding")))
+            for t, tree in enumerate(forests[size]):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(unit), t), pa.int32()), pa.array(tree.leaves(unit), pa.int32()),
+                     *batch.columns], ["tree", "leaf", "id", "embedding"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, unit in enumerate(_unit(_vectors(batch.column("embedding"))) if batch.num_rows else []):
-                reached = nearest_leaves(forest, unit, wanted)
+        for size, batch in _by_length(batches):
+            for i, unit in enumerate(_unit(_vectors(batch.column("embedding")))):
+                reached = nearest_leaves(forests[size], unit, wanted[size])
                 row = batch.slice(i, 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([t for t, _ in reached], pa.int32()), pa.array([leaf for _, leaf in reached], pa.int32()),
@@ -167,11 +185,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, trees: int = TR
         return pa.concat_tables(found)
 
     placed = "tree int, leaf int, id long, embedding array<double>"
-    slice_of = F.pmod(F.xxhash64("id"), F.lit(slices))
+    parts = _for_length(slices, 1).cast("long")
+    slice_of = F.pmod(F.xxhash64("id"), parts)
     leaves = distinct.select("id", "embedding").mapInArrow(place, placed).withColumn("slice", slice_of)
     asked = distinct.join(queries.select("id").distinct(), "id", "left_semi").select("id", "embedding").repartition("id")
-    probes = asked.mapInArrow(walk, placed).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
-    by_leaf = ("tree", "leaf", "slice")
+    probes = asked.mapInArrow(walk, placed).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    by_leaf = (length, "tree", "leaf", "slice")
     found = leaves.groupBy(*by_leaf).cogroup(probes.groupBy(*by_leaf)).applyInArrow(
         compare, "query long, id long, score double").distinct()
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id")))

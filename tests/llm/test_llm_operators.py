@@ -197,6 +197,17 @@ def test_nearest_neighbours(spark):
     assert set(found) == {i for i in usable if i % 50 == 0}
 
 
+def test_vectors_of_other_lengths_cost_only_themselves(spark):
+    rng = np.random.default_rng(3)
+    vectors = dict(enumerate(rng.normal(size=(40, 4)).tolist())) | {40: [1.0] * 5, 50: [1.0, 2.0], 51: [2.0, 1.0]}
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    found = defaultdict(set)
+    for r in nearest.nearest_neighbours(rows, F.col("vec_id") % 10 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    assert set(found) == {0, 10, 20, 30, 50} and found.pop(50) == {51}
+    assert all(len(near) == 5 and max(near) < 40 for near in found.values())
+
+
 # --- Benchmark items
 
 def test_benchmark_items_inside_documents(spark):
