@@ -19,8 +19,14 @@ from tallyweave.llm.queries import read_tokenizer, weigh_sources
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told: those with a letter in their text."""
-    found = language.predicted_language(F.col("text"), language.fit_languages(docs))
+    """Keep the documents whose language can be told: those with a letter in their text.
+
+    That also holds where no document has a ``lang`` to learn from.
+    """
+    model = language.fit_languages(docs)
+    if not model.families:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = language.predicted_language(F.col("text"), model)
     return docs.where(found["lang"] != language.UNKNOWN)
 
 

@@ -301,3 +301,10 @@ def test_corpus_pipeline(spark):
     docs = spark.read.parquet(os.path.join(tables, "documents.parquet")).count()
     assert 0.5 * docs < len(index) and len({r.doc_id for r in index}) < docs
     assert [r.start for r in index] == [0, *itertools.accumulate(r.n_tokens for r in index)][:-1]
+
+
+def test_corpus_without_known_languages(spark):
+    import corpus_pipeline
+
+    docs = documents(spark, ["some text", "één", "12 -", "", None])
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
