@@ -104,17 +104,17 @@ def group_languages(centres: dict[str, np.ndarray]) -> list[list[str]]:
 def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows that have a text with letters and a ``lang``.
 
-    Of every language, about ``sample_per_language`` documents are used, chosen by a hash of the
-    text; this bounds what the driver holds. A language that has fewer gives all of them. A table
-    without labelled texts gives a model that knows no language.
+    Of every language, about ``sample_per_language`` different texts are used, chosen by their hash;
+    this bounds what the driver holds. Copies of a text count once. A language that has fewer texts
+    gives all of them. A table without labelled texts gives a model that knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}"))).select("lang", "text")
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
-    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {row.lang: row.n for row in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, FEATURES + 1)), {})
     wanted = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, sample_per_language / n)))
-    vectors = labelled.where(share < F.get(F.map_values(F.map_filter(wanted, lambda k, v: k == F.col("lang"))), F.lit(0)))
+    vectors = labelled.where(share < F.get(F.map_values(F.map_filter(wanted, lambda k, v: k == F.col("lang"))), F.lit(0))).distinct()
 
     def to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

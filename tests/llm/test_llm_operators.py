@@ -87,6 +87,15 @@ def test_language_without_labels(spark):
     assert model.predict("some text") == ("und", 0.0)
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcde ", k=60)) for _ in range(40)] + ["".join(rng.choices("uvwxy ", k=60)) for _ in range(40)]
+    langs = ["aa"] * 40 + ["xx"] * 40
+    docs = documents(spark, texts + texts[:1] * 20_000, lang=dict(enumerate(langs + ["aa"] * 20_000)))
+    model = language.fit_languages(docs, sample_per_language=30)
+    assert [model.predict(t)[0] for t in texts] == langs
+
+
 # --- Near duplicates
 
 def plain_fingerprint(text):
