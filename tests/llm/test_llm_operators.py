@@ -256,6 +256,12 @@ def test_short_lines_with_changed_words(spark):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == {(i + 1, i) for i in range(0, len(texts), 2)}
 
 
+def test_rows_of_numbers_are_no_copies(spark):
+    texts = ["1997 12 403\nOslo 1997 12 403\nprinted on page 7", "2004 87 651\nOslo 2004 87 651\nprinted on page 9", "1997, 12, 403"]
+    found = repeated_lines.repeated_lines(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.line) for r in found} == {(1, 2), (2, 0)}
+
+
 # --- Mixing
 
 def test_mix_reaches_its_targets(spark):
