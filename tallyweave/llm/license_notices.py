@@ -1,6 +1,32 @@
-"""Texts that grant or reserve rights, by the licence they name (SPDX identifiers where there is one)."""
+"""Texts that grant or reserve rights, by the licence they name (SPDX identifiers where there is one).
+
+Words between asterisks tell a licence from its relatives, so a text must hold them as they are.
+"""
+
+GNU_LICENSES = [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]
+
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms
+    of the *GNU {kind} Public License* as published by the Free Software Foundation, either *version {version} of* the
+    License, or (at your option) *any later version*. This program is distributed in the hope that it will be
+    useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+    PARTICULAR PURPOSE. See the GNU {kind} Public License for more details."""
+
+BSD_SOURCE = """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: Redistributions of source code must retain the
+    above copyright notice, this list of conditions and the following disclaimer."""
+BSD_BINARY = """Redistributions in *binary form* must reproduce the above copyright notice, this list of conditions
+    and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+BSD_NAMES = """the *names of its contributors* may be used to endorse or promote products derived from this software
+    without specific prior written permission."""
 
 NOTICES = [
+    *((name, f"This work is licensed under the *GNU {kind} Public License*, *version {version}*.")
+      for name, kind, version in GNU_LICENSES),
+    *((f"{name}-or-later", GNU_NOTICE.format(kind=kind, version=version)) for name, kind, version in GNU_LICENSES),
+    ("BSD-1-Clause", BSD_SOURCE),
+    ("BSD-2-Clause", f"{BSD_SOURCE} {BSD_BINARY}"),
+    ("BSD-3-Clause", f"{BSD_SOURCE} {BSD_BINARY} {BSD_NAMES}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
@@ -16,15 +42,6 @@ NOTICES = [
         software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms
-        of the GNU General Public License as published by the Free Software Foundation, either version 3 of the
-        License, or (at your option) any later version. This program is distributed in the hope that it will be
-        useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
-        PARTICULAR PURPOSE. See the GNU General Public License for more details."""),
-    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code must retain the
-        above copyright notice, this list of conditions and the following disclaimer."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
         is hereby granted, provided that the above copyright notice and this permission notice appear in all
         copies."""),

@@ -33,6 +33,7 @@ class NoticeClass(NamedTuple):
     half: int
     names: list[str]
     shingles: list[np.ndarray]
+    required: list[list[np.ndarray]]  # for each marked phrase the shingles around it, of which one must be there
     factors: np.ndarray
     lowest: np.ndarray  # for each notice and factor
 
@@ -45,6 +46,13 @@ def _min_hashes(shingles: np.ndarray, factors: np.ndarray, half: int) -> np.ndar
     return hashed.reshape(len(factors), blocks, half).min(axis=2)
 
 
+def required_shingles(text: str) -> list[np.ndarray]:
+    """For each phrase between asterisks, the shingles of the text that hold all of it."""
+    parts = [word_hashes(plain_words(part)) for part in text.split("*")]
+    shingles, ends = run_hashes(np.concatenate(parts), SHINGLE_WORDS), np.cumsum([len(part) for part in parts])
+    return [shingles[max(0, end - SHINGLE_WORDS):end - len(part) + 1] for part, end in zip(parts[1::2], ends[1::2])]
+
+
 def notice_classes(notices: list[tuple[str, str]], containment: float) -> list[NoticeClass]:
     """Sort the notices by size and choose how many MinHash values each size needs.
 
@@ -52,35 +60,51 @@ def notice_classes(notices: list[tuple[str, str]], containment: float) -> list[N
     ``2 * half`` that holds it, which bounds their Jaccard similarity from below. That is the chance
     that one MinHash value is equal.
     """
-    by_half: dict[int, list[tuple[str, np.ndarray]]] = {}
+    by_half: dict[int, list[tuple[str, np.ndarray, list[np.ndarray]]]] = {}
     for name, text in notices:
         shingles = np.unique(run_hashes(word_hashes(plain_words(text)), SHINGLE_WORDS))
         if len(shingles):
-            by_half.setdefault(1 << (len(shingles) - 1).bit_length(), []).append((name, shingles))
+            by_half.setdefault(1 << (len(shingles) - 1).bit_length(), []).append((name, shingles, required_shingles(text)))
     classes = []
     for half, members in sorted(by_half.items()):
-        least = min(len(s) for _, s in members)
+        least = min(len(s) for _, s, _ in members)
         similarity = containment * least / (2 * half + (1 - containment) * least)
         values = math.ceil(math.log(MISS_CHANCE) / math.log(1 - similarity))
         factors = np.random.default_rng(half).integers(0, 1 << 63, values, np.uint64) * np.uint64(2) + np.uint64(1)
-        classes.append(NoticeClass(half, [n for n, _ in members], [s for _, s in members], factors,
-                                   np.array([_min_hashes(s, factors, len(s))[:, 0] for _, s in members])))
+        classes.append(NoticeClass(half, [n for n, _, _ in members], [s for _, s, _ in members], [m for _, _, m in members], factors,
+                                   np.array([_min_hashes(s, factors, len(s))[:, 0] for _, s, _ in members])))
     return classes
 
 
 def _class_matches(shingles: np.ndarray, owners: np.ndarray, kind: NoticeClass, containment: float) -> Iterator[tuple]:
-    """``(owner, name, containment, position)`` of every window and notice that match."""
+    """``(owner, name, containment, first, last, size)`` of every window and notice that match.
+
+    ``first`` and ``last`` are positions of shingles, and ``size`` is how many different ones match.
+    """
     blocks = _min_hashes(shingles, kind.factors, kind.half)
     windows = np.minimum(blocks, np.concatenate([blocks[:, 1:], blocks[:, -1:]], axis=1))
-    for name, notice, lowest in zip(kind.names, kind.shingles, kind.lowest):
+    for name, notice, required, lowest in zip(kind.names, kind.shingles, kind.required, kind.lowest):
         for window in np.flatnonzero((windows == lowest[:, None]).any(axis=0)):
             start = window * kind.half
             held = np.flatnonzero(np.isin(shingles[start:start + 2 * kind.half], notice)) + start
             for owner in np.unique(owners[held]):
                 own = held[owners[held] == owner]
-                share = len(np.unique(shingles[own])) / len(notice)
-                if share >= containment:
-                    yield int(owner), name, share, int(own[0])
+                size = len(np.unique(shingles[own]))
+                if size >= containment * len(notice) and all(np.isin(some, shingles[own]).any() for some in required):
+                    yield int(owner), name, size / len(notice), int(own[0]), int(own[-1]), size
+
+
+def _best_matches(found: list[tuple[int, int, float, int, str]]) -> dict[str, tuple[float, int]]:
+    """``containment, start`` by licence; of matches that overlap, the one with the most words counts.
+
+    ``found`` has ``size, -first, containment, last, name`` for each match in a text.
+    """
+    taken, best = [], {}
+    for size, before, share, last, name in sorted(set(found), reverse=True):
+        if all(last < first or -before > end for first, end in taken):
+            taken.append((-before, last))
+            best[name] = max(best.get(name, (share, before)), (share, before))  # the earliest of equally good ones
+    return {name: (share, -before) for name, (share, before) in best.items()}
 
 
 def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
@@ -89,7 +113,8 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
 
     ``notices`` are pairs of a licence and a text. A text counts as found where at least
     ``containment`` of its distinct shingles of five words stand close together; words are compared
-    without case and punctuation. Each licence is returned once for a row of ``docs``, with its best
+    without case and punctuation. Phrases between asterisks must be there unchanged. Of notices that match
+    in the same place, the one with the most words in common counts. Each licence is returned once for a row of ``docs``, with its best
     match and the number of words before it. Notices of fewer than five words are never found.
 
     Null and short texts have no licence, rows that repeat a doc_id are each searched, and an empty
@@ -101,17 +126,18 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
         shingles = np.concatenate([s for _, s in texts])
         sizes = [len(s) for _, s in texts]
         owners, starts = np.repeat(np.arange(len(texts)), sizes), np.cumsum([0, *sizes])
-        best: dict[tuple[int, str], tuple[float, int]] = {}
+        matches: dict[int, list[tuple]] = {}
         for kind in classes:
             step = -(-SHINGLES_AT_A_TIME // kind.half) * kind.half
             for at in range(0, len(shingles), step):
                 part = slice(at, at + step + kind.half)
-                for owner, name, share, position in _class_matches(shingles[part], owners[part], kind, containment):
-                    found = (share, int(starts[owner]) - at - position)  # the earliest of equally good ones
-                    best[owner, name] = max(best.get((owner, name), found), found)
+                for owner, name, share, first, last, size in _class_matches(shingles[part], owners[part], kind, containment):
+                    before = int(starts[owner]) - at
+                    matches.setdefault(owner, []).append(
+                        (size, before - first, share, last - before + SHINGLE_WORDS - 1, name))
         return pa.RecordBatch.from_pylist([
-            {"doc_id": texts[owner][0], "license": name, "containment": share, "start": -before}
-            for (owner, name), (share, before) in best.items()], MATCHES)
+            {"doc_id": texts[owner][0], "license": name, "containment": share, "start": start}
+            for owner, found in matches.items() for name, (share, start) in _best_matches(found).items()], MATCHES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -144,6 +144,15 @@ def test_licences_inside_long_texts(spark):
     assert found[4, "Apache-2.0"].start == 3000 and found[5, "GPL-3.0-or-later"].containment < 1
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    notices = dict(licenses.NOTICES)
+    names = ["GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "BSD-2-Clause", "BSD-3-Clause"]
+    texts = [f"{prose(i, 20)} {notices[name]} {prose(i, 9)}" for i, name in enumerate(names)]
+    texts += ["This work is licensed under the GNU General Public License, version 2.", notices["GPL-3.0-or-later"].replace("3", "4")]
+    found = {(r.doc_id, r.license) for r in licenses.license_matches(documents(spark, texts)).collect()}
+    assert found == {*enumerate(names), (6, "GPL-2.0")}
+
+
 # --- Repeated passages
 
 def test_repeated_passages_match_all_runs(spark):
