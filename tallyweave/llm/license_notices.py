@@ -20,7 +20,17 @@ BSD_BINARY = """Redistributions in *binary form* must reproduce the above copyri
 BSD_NAMES = """the *names of its contributors* may be used to endorse or promote products derived from this software
     without specific prior written permission."""
 
+SPDX_NAMES = ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+              "CC-BY-NC-4.0", "CC0-1.0", *(name + end for name, _, _ in GNU_LICENSES for end in ("", "-or-later"))]
+
 NOTICES = [
+    *((name, f"SPDX-License-Identifier: {name}") for name in SPDX_NAMES),
+    ("All rights reserved", "All rights reserved."),
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("Apache-2.0", "Apache License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
     *((name, f"This work is licensed under the *GNU {kind} Public License*, *version {version}*.")
       for name, kind, version in GNU_LICENSES),
     *((f"{name}-or-later", GNU_NOTICE.format(kind=kind, version=version)) for name, kind, version in GNU_LICENSES),

@@ -76,6 +76,26 @@ def notice_classes(notices: list[tuple[str, str]], containment: float) -> list[N
     return classes
 
 
+def short_notices(notices: list[tuple[str, str]]) -> dict[int, dict[int, str]]:
+    """The licences of notices shorter than a shingle, by their number of words and the hash of all of them."""
+    found: dict[int, dict[int, str]] = {}
+    for name, text in notices:
+        words = word_hashes(plain_words(text))
+        if 0 < len(words) < SHINGLE_WORDS:
+            found.setdefault(len(words), {})[int(run_hashes(words, len(words))[0])] = name
+    return found
+
+
+def _short_matches(words: np.ndarray, short: dict[int, dict[int, str]]) -> list[tuple]:
+    """Where a text holds short notices, as ``_best_matches`` reads it; they count less than any shingle."""
+    found = []
+    for length, names in short.items():
+        runs = run_hashes(words, length)
+        for at in np.flatnonzero(np.isin(runs, np.array(list(names), np.uint64))).tolist():
+            found.append((length / SHINGLE_WORDS, -at, 1.0, at + length - 1, names[int(runs[at])]))
+    return found
+
+
 def _class_matches(shingles: np.ndarray, owners: np.ndarray, kind: NoticeClass, containment: float) -> Iterator[tuple]:
     """``(owner, name, containment, first, last, size)`` of every window and notice that match.
 
@@ -115,18 +135,19 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     ``containment`` of its distinct shingles of five words stand close together; words are compared
     without case and punctuation. Phrases between asterisks must be there unchanged. Of notices that match
     in the same place, the one with the most words in common counts. Each licence is returned once for a row of ``docs``, with its best
-    match and the number of words before it. Notices of fewer than five words are never found.
+    match and the number of words before it. Notices of fewer than
+    five words must be there whole.
 
     Null and short texts have no licence, rows that repeat a doc_id are each searched, and an empty
     table gives an empty result. Documents are searched where they are, without a shuffle.
     """
-    classes = notice_classes(notices, containment)
+    classes, short = notice_classes(notices, containment), short_notices(notices)
 
-    def search(texts: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
-        shingles = np.concatenate([s for _, s in texts])
-        sizes = [len(s) for _, s in texts]
+    def search(texts: list[tuple[int | None, np.ndarray, list[tuple]]]) -> pa.RecordBatch:
+        shingles = np.concatenate([s for _, s, _ in texts])
+        sizes = [len(s) for _, s, _ in texts]
         owners, starts = np.repeat(np.arange(len(texts)), sizes), np.cumsum([0, *sizes])
-        matches: dict[int, list[tuple]] = {}
+        matches = {owner: found for owner, (_, _, found) in enumerate(texts) if found}
         for kind in classes:
             step = -(-SHINGLES_AT_A_TIME // kind.half) * kind.half
             for at in range(0, len(shingles), step):
@@ -143,8 +164,9 @@ def license_matches(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
         held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                shingles = run_hashes(word_hashes(plain_words(text.as_py() or "")), SHINGLE_WORDS)
-                held.append((doc_id.as_py(), shingles))
+                words = word_hashes(plain_words(text.as_py() or ""))
+                shingles = run_hashes(words, SHINGLE_WORDS)
+                held.append((doc_id.as_py(), shingles, _short_matches(words, short)))
                 size += len(shingles)
                 if size >= SHINGLES_AT_A_TIME:
                     yield search(held)

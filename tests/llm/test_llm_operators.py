@@ -140,7 +140,7 @@ def test_licences_inside_long_texts(spark):
              prose(3, 500) + " " + notices["GPL-3.0-or-later"].replace("useful", "handy") + " " + prose(4, 10),
              "released under some other license"]
     found = {(r.doc_id, r.license): r for r in licenses.license_matches(documents(spark, texts)).collect()}
-    assert set(found) == {(3, "MIT"), (4, "Apache-2.0"), (5, "GPL-3.0-or-later")}
+    assert set(found) == {(2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (5, "GPL-3.0-or-later")}
     assert found[4, "Apache-2.0"].start == 3000 and found[5, "GPL-3.0-or-later"].containment < 1
 
 
@@ -153,6 +153,13 @@ def test_licences_are_told_from_their_relatives(spark):
     assert found == {*enumerate(names), (6, "GPL-2.0")}
 
 
+def test_short_licence_notices(spark):
+    texts = ["(c) Somebody. All rights reserved.", "MIT License", "# SPDX-License-Identifier: MIT", "all rights", "License",
+             "SPDX-License-Identifier: GPL-2.0-or-later"]
+    found = {(r.doc_id, r.license, r.start) for r in licenses.license_matches(documents(spark, texts)).collect()}
+    assert found == {(0, "All rights reserved", 2), (1, "MIT", 0), (2, "MIT", 0), (5, "GPL-2.0-or-later", 0)}
+
+
 # --- Repeated passages
 
 def test_repeated_passages_match_all_runs(spark):
