@@ -1,10 +1,11 @@
-"""Passages that recur across documents, found with a sparse suffix array.
+"""Passages that recur across documents, found from a sparse selection of their suffixes.
 
 A suffix is a text from some word to its end. Only the suffixes that start at a minimiser are kept:
 a word from which the hash of the next words is the smallest in its neighbourhood. Texts that share
-a passage of ``MIN_WORDS`` words keep the same suffixes there, wherever the passage stands. The
-array is sorted by how the suffixes begin, and one whose neighbours begin otherwise is dropped.
-Those left are extended to the left and right, word by word, to the exact limits of the passage.
+a passage of ``MIN_WORDS`` words keep the same suffixes there, wherever the passage stands. They are
+sorted by the hash of their first words, and one whose neighbours have other hashes is dropped. Around
+those left, all runs of ``MIN_WORDS`` words are compared by their hashes, and the shared ones are joined
+to the exact limits of the passage.
 """
 
 from __future__ import annotations
