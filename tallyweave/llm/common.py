@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.config import scratch_path
@@ -24,6 +24,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """The rows with their place in the given order, from 0, written to the scratch folder.
+
+    Every task sorts a range of its own, and a range starts where those before it end.
+    """
+    row = F.monotonically_increasing_id()  # the number of the partition, then 33 bits for the row in it
+    sorted_rows = written(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", row), "in-order")
+    part, before = F.shiftright("_row", 33), Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sorted_rows.groupBy(part.alias("_range")).agg(F.count("*").alias("n"))  # one row per range
+              .select("_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start")))
+    place = F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    return sorted_rows.join(starts, part == F.col("_range")).select(*rows.columns, place.alias(name))
+
+
 def with_equal_neighbour(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Sort the rows by ``key``, a long, and keep those with the same one as the row before or after them.
 
