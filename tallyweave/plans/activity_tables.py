@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyweave.config import DEFAULT_AS_OF_MS, read_table
 from tallyweave.operators import activity as act
 from tallyweave.operators import events as ev
-from tallyweave.operators import models
+from tallyweave.operators import models, subjects
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +28,14 @@ def activity_stats_dedup(spark: SparkSession, tables_dir: str, as_of_ms: int = D
     return ev.activity_stats(ev.event_rows(distinct_events), as_of_ms)
 
 
+def related_subjects(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    return subjects.related_subjects(ev.event_rows(_raw(spark, tables_dir)), as_of_ms)
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    return subjects.conversion_funnel(ev.event_rows(_raw(spark, tables_dir)), as_of_ms)
+
+
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return act.late_event_audit(_raw(spark, tables_dir))
 
@@ -173,3 +181,34 @@ SELECT city, make_timestamp((event_ts // 3600000) * 3600000 * 1000) AS window_st
 FROM activity_events WHERE city IS NOT NULL AND event_ts IS NOT NULL
 GROUP BY city, event_ts // 3600000
 """
+
+_SUBJECT_EVENTS_SQL = """
+WITH ev AS (
+  SELECT user_id, subject.type AS t, coalesce(subject.id, 0) AS i, event_type, coalesce(event_ts, 0) AS ts FROM activity_events
+  WHERE city IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND subject IS NOT NULL
+    AND coalesce(event_ts, 0) > 1743465600000 - 31 * 86400000::BIGINT)
+"""
+
+RELATED_SUBJECTS_SQL = _SUBJECT_EVENTS_SQL + """
+, seen AS (SELECT DISTINCT user_id, t, i FROM ev)
+, pairs AS (SELECT a.t, a.i, b.t AS bt, b.i AS bi, count(*) AS n FROM seen a JOIN seen b USING (user_id)
+            WHERE a.t IS DISTINCT FROM b.t OR a.i <> b.i GROUP BY ALL)
+SELECT t AS subject_type, i AS subject_id,
+       CAST(row_number() OVER (PARTITION BY t, i ORDER BY n DESC, bt NULLS FIRST, bi) AS INT) AS rank,
+       bt AS related_type, bi AS related_id, n AS shared_users
+FROM pairs QUALIFY rank <= 10
+"""
+
+CONVERSION_FUNNEL_SQL = _SUBJECT_EVENTS_SQL + """
+, viewed AS (SELECT t, i, user_id, min(ts) AS v FROM ev WHERE event_type = 'view' GROUP BY ALL)
+, clicked AS (SELECT v.t, v.i, v.user_id, min(e.ts) AS c FROM viewed v JOIN ev e
+              ON e.t IS NOT DISTINCT FROM v.t AND e.i = v.i AND e.user_id = v.user_id
+              WHERE e.event_type = 'click' AND e.ts >= v.v GROUP BY ALL)
+, bought AS (SELECT DISTINCT c.t, c.i, c.user_id, true AS b FROM clicked c JOIN ev e
+             ON e.t IS NOT DISTINCT FROM c.t AND e.i = c.i AND e.user_id = c.user_id
+             WHERE e.event_type = 'purchase' AND e.ts >= c.c)
+SELECT v.t AS subject_type, v.i AS subject_id, count(*) AS viewers, count(c.c) AS clickers, count(b.b) AS buyers
+FROM viewed v LEFT JOIN clicked c ON c.t IS NOT DISTINCT FROM v.t AND c.i = v.i AND c.user_id = v.user_id
+LEFT JOIN bought b ON b.t IS NOT DISTINCT FROM v.t AND b.i = v.i AND b.user_id = v.user_id
+GROUP BY ALL
+"""

@@ -140,3 +140,11 @@ SELECT coalesce((SELECT m FROM maps WHERE range = 'wordsFromAToH'), MAP {}) AS w
        coalesce((SELECT m FROM maps WHERE range = 'wordsFromIToQ'), MAP {}) AS wordsFromIToQ,
        coalesce((SELECT m FROM maps WHERE range = 'wordsFromRToZ'), MAP {}) AS wordsFromRToZ
 """
+
+WORD_SEARCH_INDEX_SQL = r"""
+WITH words AS (SELECT doc_name, line_no, unnest(regexp_extract_all(value, '\p{L}+')) AS word FROM text_lines)
+, found AS (SELECT translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term, doc_name,
+                   count(*) AS occurrences, CAST(min(line_no) AS INT) AS first_line FROM words GROUP BY ALL)
+SELECT *, occurrences * ln((SELECT count(DISTINCT doc_name) FROM text_lines) / count(*) OVER (PARTITION BY term)) AS weight
+FROM found
+"""

@@ -41,6 +41,9 @@ PAIRS = [
     (at.user_activity_profile, at.USER_ACTIVITY_PROFILE_SQL),
     (at.user_sessions, at.USER_SESSIONS_SQL),
     (at.weekly_user_retention, at.WEEKLY_USER_RETENTION_SQL),
+    (at.related_subjects, at.RELATED_SUBJECTS_SQL),
+    (at.conversion_funnel, at.CONVERSION_FUNNEL_SQL),
+    (wj.word_search_index, wt.WORD_SEARCH_INDEX_SQL),
     (wt.drop_empty_lines, wt.DROP_EMPTY_LINES_SQL),
     (wt.tokenize_words, wt.TOKENIZE_WORDS_SQL),
     (wt.filter_by_pattern, wt.FILTER_BY_PATTERN_SQL),
