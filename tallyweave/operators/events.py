@@ -255,7 +255,7 @@ def city_report(events: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("subject_type", "subject_id",
                                                          F.array_join("lines", "").alias("body")))).alias("_blocks")))
     numbered = F.transform("_blocks", lambda b, i: F.concat(
-        F.lit("\t\t\tSubject#"), (i + 1).cast("string"), F.lit(" - EventSubject(type="), b["subject_type"],
+        F.lit("\t\t\tSubject#"), (i + 1).cast("string"), F.lit(" - EventSubject(type="), F.coalesce(b["subject_type"], F.lit("null")),
         F.lit(", id="), b["subject_id"].cast("string"), F.lit(")\n"), b["body"]))
     text = F.concat(F.lit("City: "), F.col("city"), F.lit("\n\tSubjects:\n\t\t[\n"),
                     F.array_join(numbered, ""), F.lit("\t\t]\n"))

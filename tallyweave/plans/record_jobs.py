@@ -8,6 +8,8 @@ aside under ``<output>/_rejected``.
 The incremental fold keeps the validated records of every load and versioned snapshots of
 the prepared rows. A new load recomputes only the keys it touches, from all records of those
 keys, then replaces their rows: inserts, updates and deletes all follow from that.
+
+The change history compares successive full extracts and keeps a log of what each one changed.
 """
 
 from __future__ import annotations
@@ -165,6 +167,62 @@ def prepared_targets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_targets(spark, root).select(*PREPARED_COLUMNS)
 
 
+# --------------------------------------------------------------------------- change history
+
+CHANGE_COLUMNS = ("load_no", "target", "accountId", "change", "User", "Account", "Company")
+
+
+def _loads(spark: SparkSession, folder: str) -> list[int]:
+    """The loads whose part of ``folder`` is complete, in order."""
+    names = [n for n in files.list_names(spark, folder) if n.startswith("load_no=")]
+    return sorted(int(n[8:]) for n in names if files.exists(spark, f"{folder}/{n}/_SUCCESS"))
+
+
+def target_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """``target, accountId, change`` and the new values for every target row that is not as it was before.
+
+    Both tables have at most one row for a target and account. One aggregation brings the two together.
+    """
+    values = F.struct("User", "Account", "Company")
+    key = ("target", "accountId")
+    both = (before.select(*key, values.alias("old"), F.lit(None).cast(now.select(values.alias("v")).schema["v"].dataType).alias("new"))
+            .unionByName(now.select(*key, F.lit(None).cast(before.select(values.alias("v")).schema["v"].dataType).alias("old"),
+                                    values.alias("new"))))
+    paired = both.groupBy(*key).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(*key, change.alias("change"), "new.*")
+
+
+def append_load_changes(spark: SparkSession, lines: DataFrame, profile: Profile, root: str, load_no: int) -> None:
+    """Prepare a full extract and append to ``<root>/changes`` what it changes against the one before.
+
+    Each load has its own part of the targets and of the changes. Running a load again replaces exactly these,
+    so no change is recorded twice, and a load stopped halfway is simply run again. Loads are taken in
+    ascending order of ``load_no``; before the first, the targets are empty.
+    """
+    composites = rec.union_composites(rec.validate_records(tagged.parse_tagged_lines(lines, profile), profile), profile)
+    part = f"{root}/targets/load_no={load_no}"
+    prepared_rows(composites, profile).select(*PREPARED_COLUMNS).write.mode("overwrite").parquet(part)
+    now = spark.read.parquet(part)
+    earlier = [n for n in _loads(spark, f"{root}/targets") if n < load_no]
+    before = spark.read.parquet(f"{root}/targets/load_no={earlier[-1]}") if earlier else now.limit(0)
+    target_changes(before, now).write.mode("overwrite").parquet(f"{root}/changes/load_no={load_no}")
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/changes").select(*CHANGE_COLUMNS)
+
+
+def prepared_targets_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the changes of every load of ``record_extracts`` and read the whole history."""
+    prof = table_profile(spark, tables_dir, strict=True)
+    root = scratch_path(spark, "targets-history")
+    extracts = read_table(spark, tables_dir, "record_extracts")
+    for row in extracts.select("load_no").distinct().orderBy("load_no").toLocalIterator():  # one row per load
+        append_load_changes(spark, extracts.where(F.col("load_no") == row.load_no).drop("load_no"), prof, root, row.load_no)
+    return read_changes(spark, root)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m tallyweave.plans.record_jobs --input ... --output ... --profile ...``."""
     parser = argparse.ArgumentParser(prog="tallyweave-prepare")

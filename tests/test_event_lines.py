@@ -10,7 +10,7 @@ from conftest import assert_same_rows, rows_of, tables
 from tallyweave.config import DAY_MS
 from tallyweave.operators import events as ev
 from tallyweave.plans import event_jobs as ej
-from tallyweave.sources import json_events
+from tallyweave.sources import files, json_events
 
 AS_OF = 1_706_918_400_000  # 2024-02-03T00:00:00Z
 
@@ -191,3 +191,25 @@ def test_upsert_rewrites_only_touched_city_folders(spark, scratch):
     assert files_of("B") != before_b
     summary = {r.city: r.activities[0].activities[0].pastWeekCount for r in ej.read_summary(spark, out).collect()}
     assert summary == {"A": 1, "B": 2, "C": 1}
+
+
+def test_repeated_keys_are_read_in_any_session(spark):
+    line = '{"id": 1, "id": 2, "userId": "u", "city": "c", "eventType": "view", "x": 1, "x": 2, "timestamp": 5, ' \
+           '"eventSubject": {"type": "t", "id": 3}}'
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    assert [r.reason for r in json_events.classify_event_lines(_lines(spark, [line])).collect()] == [None]
+
+
+def test_a_subject_without_a_type_is_reported(spark):
+    event = ("e", "c", None, 4, "view", "u", 0)
+    events = spark.createDataFrame([event, ("f", "c", "t", 1, "view", "u", 0)], "event_id string, city string, subject_type string, "
+                                   "subject_id int, event_type string, user_id string, event_ts long")
+    text = ev.city_report(events).first().text
+    assert "Subject#1 - EventSubject(type=null, id=4)\n" in text and "Subject#2 - EventSubject(type=t, id=1)\n" in text
+
+
+def test_a_pointer_file_is_replaced_in_one_step(spark, scratch):
+    for text in ("1", "22", "3"):
+        files.write_text_file(spark, f"{scratch}/CURRENT", text)
+        assert files.read_text_file(spark, f"{scratch}/CURRENT") == text
+    assert not files.exists(spark, f"{scratch}/CURRENT.tmp")

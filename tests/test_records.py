@@ -230,3 +230,32 @@ def test_preparation_job_from_csv_files(spark, scratch, main_profile):
         assert os.path.isdir(f"{scratch}/debug/{stage}")
     with pytest.raises(ValueError):
         rj.record_preparation_job(spark, path, f"{scratch}/strict", main_profile, on_error="fail")
+
+
+def test_change_history_replays_to_each_load(spark, main_profile, scratch):
+    user = lambda k, name, age, enabled="true": [f"USER,{k},{name},{age}", f"ACCOUNT,{k},Open,{enabled},5"]
+    loads = {1: [*user("k1", "Ash", 30), *user("k2", "Bo", 40), *user("k3", "Cam", 20)],
+             3: [*user("k3", "Cam", 20, "TRUE"), "COMPANY,NL,Acme,k1", *user("k1", "Ash", 31)],
+             7: [*user("k4", "Dev", 1), *user("k1", "Ash", 31), "COMPANY,NL,Acme,k1"]}
+    run = lambda no: rj.append_load_changes(spark, lines_of(spark, loads[no]), main_profile, scratch, no)
+    for load_no in (1, 3, 3, 7, 3):  # one load is run again at once, and once more after a later one
+        run(load_no)
+    history = [tuple(r) for r in rj.read_changes(spark, scratch).collect()]
+    assert sorted((h[0], h[2], h[3]) for h in history if h[1] == "CreditFile.avro") == [
+        (1, "k1", "inserted"), (1, "k2", "inserted"), (1, "k3", "inserted"), (3, "k1", "changed"), (3, "k2", "removed"),
+        (7, "k3", "removed"), (7, "k4", "inserted")]
+    replayed = {}
+    for load_no in loads:
+        for _, target, account, change, *values in (h for h in history if h[0] == load_no):
+            assert (change == "inserted") == ((target, account) not in replayed)
+            replayed.pop((target, account), None)
+            if change != "removed":
+                replayed[target, account] = values
+        validated = rec.validate_records(tagged.parse_tagged_lines(lines_of(spark, loads[load_no]), main_profile), main_profile)
+        full = rj.prepared_rows(rec.union_composites(validated, main_profile), main_profile)
+        assert replayed == {(r.target, r.accountId): [r.User, r.Account, r.Company] for r in full.collect()}
+
+
+def lines_of(spark, values):
+    rows = [(i, "file", i, v) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "line_id long, source_file string, line_no int, value string")
