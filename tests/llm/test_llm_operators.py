@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -247,6 +248,22 @@ def test_benchmark_items_inside_documents(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(documents(spark, texts), benchmark).orderBy("doc_id").collect()] == [2, 3, 4]
 
 
+def test_short_benchmark_items_inside_long_documents(spark):
+    items = {0: "Paris", 1: "the red fox", 2: "four words and more", 3: "five words and some more", 4: "?"}
+    texts = ["x " * 3000 + "The red, fox ran", "the red old fox", "in Paris: four words and more", "four words and", "Parisian",
+             "five words and some more.", "fox", None]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontaminate.contained_items(documents(spark, texts), benchmark).collect()
+    plain = {i: re.findall(r"\w+", t.lower()) for i, t in items.items()}
+    expected = {(d, i) for d, text in enumerate(texts) if text for i, item in plain.items() if item
+                if any(run == item for run in _runs(re.findall(r"\w+", text.lower()), len(item)))}
+    assert {(r.doc_id, r.item_id) for r in found} == expected == {(0, 1), (2, 0), (2, 2), (5, 3)}
+
+
+def _runs(words, size):
+    return [words[i:i + size] for i in range(len(words) - size + 1)]
+
+
 # --- Repeated lines
 
 def test_repeated_lines(spark):
