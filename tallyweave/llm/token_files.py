@@ -30,7 +30,8 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_TEXT_CHARS = 4096
-REMEMBERED_PIECES = 600_000
+REMEMBERED_BYTES = 96 << 20
+PIECE_BYTES = 200  # what a remembered piece takes beside its characters
 MARKS = ".,;:!?"
 
 # Byte-level vocabularies write a byte that has no visible Latin-1 character as one from U+0100 on, in order.
@@ -59,6 +60,7 @@ class Encoder:
                          and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") or t.get("single_word")
                                      for t in config.get("added_tokens", [])))
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
         self.id_bytes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size() + 1)]
         self.line_break, = self._encode(["\n"])
         self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
@@ -96,17 +98,24 @@ class Encoder:
         """The serialized ids of every text."""
         split = [t.replace("\n", " \n").split(" ") if self.by_piece and not re.search(r"\s\s", t) else None for t in texts]
         whole = iter(self._encode([t for t, pieces in zip(texts, split) if pieces is None]))
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces.clear()
-        self._remember(list(set().union(*(p[1:] for p in split if p)) - self.pieces.keys()))
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+        known = [p and [*map(self.pieces.get, p[1:])] for p in split]
+        new = {piece for p, ids in zip(split, known) if p for piece, i in zip(p[1:], ids) if i is None}
+        self._remember(list(new))
+        self.held += sum(map(len, new)) + PIECE_BYTES * len(new)
         first = iter(self._encode([p[0] for p in split if p]))
         ids_of = self.pieces.__getitem__
         return [next(whole) if p is None else next(first) + b"".join(map(ids_of, p[1:])) for p in split]
 
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        self.pieces, self.held = {}, 0
 
-@functools.lru_cache(maxsize=2)
+
+@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
-    """One encoder per Python worker, so that tasks share what it remembers."""
+    """One encoder per Python worker, so that tasks share the vocabulary."""
     return Encoder(tokenizer_json)
 
 
