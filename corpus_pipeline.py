@@ -1,6 +1,6 @@
 """Turn a table of raw documents into a training corpus of token ids.
 
-Documents without a recognisable language go, then near duplicates and documents that hold items of
+Documents in other than the wanted languages go, then near duplicates and documents that hold items of
 a benchmark. The rest is mixed by source, and the mix is written as compressed token ids.
 
 Every stage is a function of the session, the documents that the stage before it kept, and the
@@ -10,6 +10,8 @@ more than part of one stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,23 @@ from tallyweave.config import read_table, scratch_path
 from tallyweave.llm import decontaminate, language, mixing, simhash, token_files
 from tallyweave.llm.queries import read_tokenizer, weigh_sources
 
+# The corpus takes documents in these languages whose language is clear enough.
+LANGUAGES = ("de", "en", "es", "fr")
+LEAST_SCORE = 0.5
+
 
-def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told: those with a letter in their text.
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, languages: Sequence[str] = LANGUAGES,
+                   least_score: float = LEAST_SCORE) -> DataFrame:
+    """Keep the documents that are in one of ``languages`` with a score of ``least_score`` or more.
 
-    That also holds where no document has a ``lang`` to learn from.
+    The languages are learned from the documents that name theirs. If none does, no language can be told
+    apart, and all documents with a letter in their text stay.
     """
     model = language.fit_languages(docs)
     if not model.families:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     found = language.predicted_language(F.col("text"), model)
-    return docs.where(found["lang"] != language.UNKNOWN)
+    return docs.where(F.exists(F.array(found), lambda f: f["lang"].isin(*languages) & (f["score"] >= least_score)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
