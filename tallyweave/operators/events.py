@@ -117,6 +117,20 @@ def activity_stats_horizons(events: DataFrame, as_of_ms: int, horizons=(1, 7, 30
     return (wide.select(*GROUP_KEYS, F.inline(entries)))
 
 
+def statistic_changes(history: DataFrame, old_as_of_ms: int, new_as_of_ms: int) -> DataFrame:
+    """The groups whose figures differ between two days of a daily history, with both days' figures.
+
+    ``history`` has the columns of the flagship statistic and ``as_of``, one row per day and group. A
+    group without a row on a day has zeros there. One shuffle; a stored history is read for these days only.
+    """
+    figures = ("past_week_count", "past_week_unique_count", "past_month_count", "past_month_unique_count")
+    days = {"old": old_as_of_ms, "new": new_as_of_ms}
+    both = history.where(F.col("as_of").isin(*days.values())).groupBy(*GROUP_KEYS).agg(*[
+        F.coalesce(F.sum(F.when(F.col("as_of") == day, F.col(f))), F.lit(0)).alias(f"{name}_{f}")
+        for name, day in days.items() for f in figures])
+    return both.where(F.struct(*[f"old_{f}" for f in figures]) != F.struct(*[f"new_{f}" for f in figures]))
+
+
 # --------------------------------------------------------------------------- nesting
 
 def _activity_struct() -> Column:

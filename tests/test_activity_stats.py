@@ -62,3 +62,18 @@ def test_independent_of_partitioning(spark):
     a = rows_of(ev.activity_stats(events, AS_OF))
     b = rows_of(ev.activity_stats(events.repartition(3, "user_id").sortWithinPartitions(F.rand(1)), AS_OF))
     assert_same_rows(a, b)
+
+
+def test_changes_between_two_days(spark):
+    history = spark.createDataFrame([
+        (1, "Alder", "article", 1, "click", 2, 1, 4, 3), (2, "Alder", "article", 1, "click", 2, 1, 4, 3),
+        (1, "Alder", None, 1, "click", 2, 1, 4, 3), (2, "Alder", None, 1, "click", 2, 2, 4, 3),
+        (1, "Alder", "article", 2, "view", 0, 0, 1, 1), (2, "Birch", "article", 1, "click", 1, 1, 1, 1),
+        (3, "Cedar", "article", 1, "click", 1, 1, 1, 1),
+    ], "as_of bigint, city string, subject_type string, subject_id int, event_type string, past_week_count bigint, "
+       "past_week_unique_count bigint, past_month_count bigint, past_month_unique_count bigint")
+    changes = {tuple(r) for r in ev.statistic_changes(history, 1, 2).collect()}
+    assert changes == {("Alder", None, 1, "click", 2, 1, 4, 3, 2, 2, 4, 3), ("Alder", "article", 2, "view", 0, 0, 1, 1, 0, 0, 0, 0),
+                       ("Birch", "article", 1, "click", 0, 0, 0, 0, 1, 1, 1, 1)}
+    swapped = {r[:4] + r[8:] + r[4:8] for r in map(tuple, ev.statistic_changes(history, 2, 1).collect())}
+    assert swapped == changes

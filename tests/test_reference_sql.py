@@ -89,3 +89,8 @@ def test_record_query_matches_reference_sql(spark, query, sql):
 def test_daily_backfill_matches_reference_sql(spark):
     assert_same_rows(rows_of(ej.daily_summary_backfill(spark, tables("sf0.01"))),
                      duck(et.DAILY_SUMMARY_BACKFILL_SQL, tables("sf0.01")))
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_summary_changes_match_reference_sql(spark, sf):
+    assert_same_rows(rows_of(ej.city_summary_diff(spark, tables(sf))), duck(et.CITY_SUMMARY_DIFF_SQL, tables(sf)))
