@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of, tables
@@ -161,8 +163,6 @@ def test_backfill_resumes_at_first_missing_day(spark, scratch):
 
 
 def test_fail_mode_stops_on_a_bad_line(spark):
-    import pytest
-
     lines = _lines(spark, GOOD[:2] + ['{"id":1,"userId":"u1"'])
     with pytest.raises(Exception, match="malformed"):
         json_events.parse_event_lines(lines, on_error="fail").collect()
@@ -182,8 +182,7 @@ def test_upsert_rewrites_only_touched_city_folders(spark, scratch):
     ej.initial_city_summary(spark, old, landed, out, as_of)
 
     def files_of(city):
-        folder = f"{out}/dest={city}"
-        return {n: os.path.getmtime(f"{folder}/{n}") for n in os.listdir(folder) if n.endswith(".avro")}
+        return {n: os.path.getmtime(n) for n in glob.glob(f"{out}/load=*/dest={city}/*.avro")}
 
     before_a, before_b = files_of("A"), files_of("B")
     ej.upsert_city_summary(spark, new, landed, out, as_of, load="second")
@@ -193,6 +192,36 @@ def test_upsert_rewrites_only_touched_city_folders(spark, scratch):
     assert summary == {"A": 1, "B": 2, "C": 1}
 
 
+def test_readers_see_the_old_summary_until_an_update_is_complete(spark, scratch, monkeypatch):
+    # Invented lines: cities whose names look like numbers, and an update that stops before it is published.
+    def lines(*cities):
+        return _lines(spark, [f'{{"id":{i},"userId":"u","city":"{c}","eventType":"view","timestamp":5,'
+                              '"eventSubject":{"type":"article","id":1}}' for i, c in enumerate(cities)])
+
+    def counts():
+        return {r.city: r.past_week_count for r in ev.flatten_summary(ej.read_summary(spark, out)).collect()}
+
+    landed, out = f"{scratch}/landed", f"{scratch}/summary"
+    ej.initial_city_summary(spark, lines("1", "01", "", "1"), landed, out, 0)
+    before, reader = counts(), ej.read_summary(spark, out)
+    assert before == {"1": 2, "01": 1, "": 1}
+    publish = ej.files.write_text_file
+
+    def stopped(session, path, text):
+        if path.endswith("_current"):
+            raise OSError("stopped")
+        publish(session, path, text)
+
+    monkeypatch.setattr(ej.files, "write_text_file", stopped)
+    with pytest.raises(OSError, match="stopped"):
+        ej.upsert_city_summary(spark, lines("01", "2"), landed, out, 0, load="next")
+    assert counts() == before
+    monkeypatch.undo()
+    ej.upsert_city_summary(spark, lines("01", "2"), landed, out, 0, load="next")
+    assert counts() == {"1": 2, "01": 2, "": 1, "2": 1}
+    assert {r.city: r.past_week_count for r in ev.flatten_summary(reader).collect()} == before
+
+
 def test_repeated_keys_are_read_in_any_session(spark):
     line = '{"id": 1, "id": 2, "userId": "u", "city": "c", "eventType": "view", "x": 1, "x": 2, "timestamp": 5, ' \
            '"eventSubject": {"type": "t", "id": 3}}'
