@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 import re
 import struct
 import zlib
@@ -148,6 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         encoder = _encoder(tokenizer_json)
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, block = TaskContext.get().partitionId(), 0
@@ -172,6 +174,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                     if held >= block_bytes:
                         yield finished()
                         block, doc_ids, counts, frames, held = block + 1, [], [], [], 0
+        encoder.forget()
         if doc_ids:
             yield finished()
 
