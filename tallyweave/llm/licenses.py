@@ -8,6 +8,7 @@ notice's own five-word shingles are then looked up in the window exactly.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -119,10 +120,12 @@ def _best_matches(found: list[tuple[int, int, float, int, str]]) -> dict[str, tu
 
     ``found`` has ``size, -first, containment, last, name`` for each match in a text.
     """
-    taken, best = [], {}
+    firsts, lasts, best = [], [], {}  # of the places taken, in the order of the text
     for size, before, share, last, name in sorted(set(found), reverse=True):
-        if all(last < first or -before > end for first, end in taken):
-            taken.append((-before, last))
+        at = bisect.bisect_left(lasts, -before)
+        if at == len(lasts) or last < firsts[at]:
+            firsts.insert(at, -before)
+            lasts.insert(at, last)
             best[name] = max(best.get(name, (share, before)), (share, before))  # the earliest of equally good ones
     return {name: (share, -before) for name, (share, before) in best.items()}
 
