@@ -1,10 +1,10 @@
 """Lines that recur in almost the same words, in one document or in many.
 
-Lines are compared without case, punctuation and layout, and without digits where these are few. A few changed words leave some runs of
-neighbouring words whole. So each line is filed under those of its runs with the smallest hashes, as many
-as two similar lines need to share one, and lines that meet there at about the same place are
-candidates; the edit distance between their words then decides. Of every group of lines that such links
-connect, only the first occurrence stays.
+Lines are compared without case, punctuation and layout. Numbers count as words, so "Chapter 12" does not
+repeat "Chapter 13". A few changed words leave some runs of neighbouring words whole. So each line is filed
+under those of its runs with the smallest hashes, as many as two similar lines need to share one, and lines
+that meet there at about the same place are candidates; the edit distance between their words then decides.
+Of every group of lines that such links connect, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -34,31 +34,15 @@ WORDS_AT_A_TIME = 1 << 16
 # What becomes of each byte of a lower-cased text: line breaks, digits, letters and all bytes of characters
 # outside ASCII stay.
 PLAIN_BYTES = bytes(b if chr(b) in "\n0123456789" or chr(b).isalpha() or b > 127 else 32 for b in range(256))
-SAME_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 OTHER_DIGIT, OTHER_MARK = regex.compile(r"[^\x00-\x7F\P{Nd}]"), regex.compile(r"[^\x00-\x7F\p{L}\p{M}\p{N}]+")
 
 
 def plain_lines(text: str) -> list[bytes]:
-    """The text's lines with their letters in lower case and spaces for all but letters and digits.
-
-    Every digit becomes ``0`` in lines that have few, such as page numbers and dates in a sentence. Where
-    digits are over ``1 - SIMILARITY`` of a line's characters, as in rows of a table, they stay.
-    """
+    """The text's lines with their letters in lower case and spaces for all but letters and digits."""
     text = text.lower()
     if not text.isascii():
         text = OTHER_MARK.sub(" ", OTHER_DIGIT.sub(lambda digit: str(unicodedata.decimal(digit[0], 0)), text))
-    plain = text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES)
-    masked = plain.translate(SAME_DIGITS)
-    lines = masked.split(b"\n")
-    if masked != plain:
-        lines = [line if line == exact or _few_digits(exact) else exact for line, exact in zip(lines, plain.split(b"\n"))]
-    return lines
-
-
-def _few_digits(line: bytes) -> bool:
-    line = b" ".join(line.split())
-    digits = len(line) - len(line.translate(None, b"0123456789"))
-    return digits <= len(line.decode("utf-8", "surrogatepass")) * (1 - SIMILARITY) + 1e-9
+    return text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES).split(b"\n")
 
 
 @lru_cache(1 << 16)
@@ -235,7 +219,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     """``docs`` without the lines that repeat an earlier one; all other columns and rows stay."""
     surplus = written(repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc_id"))
                       .agg(F.collect_set("line").alias("_surplus")), "surplus-lines")
-    rest = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_surplus", i))
-    text = F.when(F.col("_surplus").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    joined = docs.join(surplus, F.col("doc_id") == F.col("_doc_id"), "left")
+    rest = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains(surplus["_surplus"], i))
+    text = F.when(surplus["_surplus"].isNull(), docs["text"]).otherwise(F.array_join(rest, "\n"))
+    joined = docs.join(surplus, docs["doc_id"] == surplus["_doc_id"], "left")
     return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))

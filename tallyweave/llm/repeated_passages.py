@@ -125,7 +125,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     A cut takes the white space after the passage with it. All other columns and rows stay.
     """
-    surplus = written(repeated_passages(docs, min_words).where("NOT first").groupBy("doc_id").agg(
+    surplus = written(repeated_passages(docs, min_words).where("NOT first").groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_cuts")), "surplus-passages")
 
     @F.arrow_udf("string")
@@ -139,5 +139,5 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
             result.append(text)
         return pa.array(result, pa.string())
 
-    kept = docs.join(surplus.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id") == F.col("_doc_id"), "left")
-    return kept.select(*(without(F.col("text"), F.col("_cuts")).alias(c) if c == "text" else docs[c] for c in docs.columns))
+    kept = docs.join(surplus, docs["doc_id"] == surplus["_doc_id"], "left")
+    return kept.select(*(without(docs["text"], surplus["_cuts"]).alias(c) if c == "text" else docs[c] for c in docs.columns))

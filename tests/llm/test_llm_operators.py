@@ -271,10 +271,9 @@ def test_repeated_lines(spark):
     near = long.replace(long.split()[150], "other", 1)
     texts = [f"Page 1 of 7\n{long}\n\nonly here", f"page 2  of 9!\n{near}\n---\n---", None, "", "Page 3 of 1"]
     close = repeated_lines.repeated_lines(documents(spark, texts)).collect()
-    assert {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in close} == {
-        (1, 0): (0, 0), (4, 0): (0, 0), (1, 1): (0, 1)}
+    assert {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in close} == {(1, 1): (0, 1)}
     kept = {r.doc_id: r.text for r in repeated_lines.drop_repeated_lines(documents(spark, texts)).collect()}
-    assert kept == {0: texts[0], 1: "---\n---", 2: None, 3: "", 4: ""}
+    assert kept == {0: texts[0], 1: "page 2  of 9!\n---\n---", 2: None, 3: "", 4: "Page 3 of 1"}
 
 
 def test_short_lines_with_changed_words(spark):
@@ -289,10 +288,42 @@ def test_short_lines_with_changed_words(spark):
     assert {(r.doc_id, r.kept_doc_id) for r in found} == {(i + 1, i) for i in range(0, len(texts), 2)}
 
 
-def test_rows_of_numbers_are_no_copies(spark):
-    texts = ["1997 12 403\nOslo 1997 12 403\nprinted on page 7", "2004 87 651\nOslo 2004 87 651\nprinted on page 9", "1997, 12, 403"]
+def test_other_numbers_make_other_lines(spark):
+    texts = ["1997 12 403\nOslo 1997 12 403\nprinted on page 7\nChapter 12\nChapter 112",
+             "2004 87 651\nOslo 2004 87 651\nprinted on page 9\nChapter 13\nChapter 113\nchapter 12:", "1997, 12, 403"]
     found = repeated_lines.repeated_lines(documents(spark, texts)).collect()
-    assert {(r.doc_id, r.line) for r in found} == {(1, 2), (2, 0)}
+    assert {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in found} == {(1, 5): (0, 3), (2, 0): (0, 0)}
+
+
+def test_lines_match_all_pairs(spark):
+    rng = random.Random(8)
+    lines = [prose(2000 + i % 40, 4 + i % 40 % 12, 50).split() for i in range(160)]
+    for line in lines:
+        for _ in range(rng.randrange(4)):
+            line[rng.randrange(len(line))] = rng.choice(["12", "13", "other"])
+    found = {r.doc_id: r.kept_doc_id for r in repeated_lines.repeated_lines(documents(spark, map(" ".join, lines))).collect()}
+    close = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2)
+             if word_edits(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])) + 1e-9]
+    groups = smallest_reachable(range(len(lines)), close)
+    assert len(close) > 50 and found == {i: first for i, first in groups.items() if i != first}
+
+
+def word_edits(a, b):
+    """The edit distance of two lists of words, row by row."""
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return row[-1]
+
+
+def test_cuts_leave_columns_of_any_name(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = documents(spark, [text, text]).selectExpr("*", "1 AS _doc_id", "2 AS _surplus", "3 AS _cuts")
+    for cut in (repeated_lines.drop_repeated_lines, repeated_passages.cut_repeated_passages):
+        rows = cut(docs).orderBy("doc_id").collect()
+        assert [(r.text, r._doc_id, r._surplus, r._cuts) for r in rows] == [(text, 1, 2, 3), ("", 1, 2, 3)]
 
 
 # --- Mixing
