@@ -5,17 +5,26 @@ Events come in the flat shape of :mod:`tallyweave.operators.events`. A subject i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallyweave.functions.time import in_window
+from tallyweave.operators.events import number_subjects
 
 SUBJECT = ("subject_type", "subject_id")
 
 # A user's subjects are compared in pieces of about this many.
 PIECE_SUBJECTS = 128
 
+# A task counts the users that its subjects share with all others in a table of at most about this many cells.
+TASK_CELLS = 1 << 24
+LEAST_TASKS = 32
+PAIRS_AT_A_TIME = 1 << 20
+
 
 def shared_users(events: DataFrame, piece_subjects: int = PIECE_SUBJECTS) -> DataFrame:
     """``a, b, shared_users`` for every two subjects that share a user, ``a`` the lesser of the two.
@@ -38,18 +47,64 @@ def shared_users(events: DataFrame, piece_subjects: int = PIECE_SUBJECTS) -> Dat
     return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared_users"))
 
 
+def _count_shared(lists: pa.ListArray, part: int, parts: int, counts: np.ndarray) -> None:
+    """Add the users' pairs of a subject of this part and any subject to ``counts``."""
+    ends, subjects = lists.offsets.to_numpy(), lists.values.to_numpy()
+    at = ends[0] + np.flatnonzero(subjects[ends[0]:ends[-1]] % parts == part)
+    user = np.searchsorted(ends, at, "right") - 1
+    starts, sizes, rows = ends[user], ends[user + 1] - ends[user], subjects[at] // parts
+    total = np.cumsum(sizes, dtype=np.int64)
+    first = 0
+    while first < len(at):
+        before = total[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(total, before + PAIRS_AT_A_TIME, "right")))
+        n = sizes[first:last]
+        others = np.arange(total[last - 1] - before) + np.repeat(starts[first:last] - (total[first:last] - n - before), n)
+        np.add.at(counts.reshape(-1), np.repeat(rows[first:last].astype(np.int64) * counts.shape[1], n) + subjects[others], 1)
+        first = last
+
+
 def related_subjects(events: DataFrame, as_of_ms: int, k: int = 10) -> DataFrame:
     """For each subject the ``k`` others that share the most users with it in the past month.
 
     Ties go to the lesser type, null first, and then the lesser id. A subject without a shared user has no row.
+
+    Active users have thousands of subjects, and so millions of pairs. These are counted inside the tasks,
+    each for some of the subjects, and only the ``k`` best of each subject leave them.
     """
-    pairs = shared_users(events.where(in_window(F.col("event_ts"), as_of_ms, 30)))
-    sides = F.array(F.struct(F.col("a").alias("of"), F.col("b").alias("other")), F.struct(F.col("b").alias("of"), F.col("a").alias("other")))
-    both = pairs.select("shared_users", F.inline(sides))
-    rank = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("shared_users"), "other.type", "other.id"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        F.col("of.type").alias("subject_type"), F.col("of.id").alias("subject_id"), "rank",
-        F.col("other.type").alias("related_type"), F.col("other.id").alias("related_id"), "shared_users")
+    recent = events.where(in_window(F.col("event_ts"), as_of_ms, 30)).withColumn("city", F.lit(""))
+    numbers = number_subjects(recent).select(*SUBJECT, (F.col("subject_no") - 1).alias("no"))
+    subjects = numbers.count()
+    parts = max(LEAST_TASKS, -(-subjects * subjects // TASK_CELLS))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = None
+        for batch in batches:
+            if batch.num_rows:
+                if counts is None:
+                    part = batch.column("part")[0].as_py()
+                    counts = np.zeros((-(-subjects // parts), subjects), np.int32)
+                _count_shared(batch.column("subjects"), part, parts, counts)
+        for row, shared in enumerate(counts if counts is not None else ()):
+            if (no := row * parts + part) < subjects:
+                shared[no] = 0
+                least = max(1, np.partition(shared, -k)[-k]) if k < subjects else 1
+                others = np.flatnonzero(shared >= least)
+                others = others[np.argsort(-shared[others], kind="stable")][:k]  # equal ones stay in their order
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(others), no, np.int32)), pa.array(np.arange(1, len(others) + 1, dtype=np.int32)),
+                     pa.array(others.astype(np.int32)), pa.array(shared[others].astype(np.int64))], ["of", "rank", "other", "shared_users"])
+
+    same = [F.col("s.subject_type").eqNullSafe(F.col("n.subject_type")), F.col("s.subject_id") == F.col("n.subject_id")]
+    users = (recent.where("user_id IS NOT NULL").select("user_id", *SUBJECT).distinct().alias("s").join(numbers.alias("n"), same)
+             .groupBy("user_id").agg(F.collect_list("no").alias("subjects")).where(F.size("subjects") > 1))
+    touched = F.array_distinct(F.transform("subjects", lambda no: (no % parts).cast("int")))
+    ranked = (users.select(F.explode(touched).alias("part"), "subjects").repartitionById(parts, F.col("part"))
+              .mapInArrow(best, "of int, rank int, other int, shared_users long"))
+    named = lambda name, kind: numbers.select(F.col("no").alias(name), F.col("subject_type").alias(f"{kind}_type"),
+                                              F.col("subject_id").alias(f"{kind}_id"))
+    return ranked.join(named("of", "subject"), "of").join(named("other", "related"), "other").select(
+        *SUBJECT, "rank", "related_type", "related_id", "shared_users")
 
 
 def conversion_funnel(events: DataFrame, as_of_ms: int) -> DataFrame:

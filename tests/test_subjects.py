@@ -45,3 +45,19 @@ def test_shared_users_against_all_pairs(spark):
     found = {tuple((s.type is not None, s.type or "", s.id) for s in (r.a, r.b)): r.shared_users
              for r in subjects.shared_users(events, piece_subjects=5).collect()}
     assert found == counts
+
+
+def test_pairs_of_active_users_are_not_shuffled(spark):
+    rng = random.Random(5)
+    seen = {(rng.choice([None, "x", "y"]), rng.randrange(30), f"u{u}") for u in range(20) for _ in range(rng.choice([1, 4, 50]))}
+    related = subjects.related_subjects(spark.createDataFrame([(*s, "view", DEFAULT_AS_OF_MS) for s in seen], EVENT), DEFAULT_AS_OF_MS, k=4)
+    users = {}
+    for kind, no, user in seen:
+        users.setdefault((kind is not None, kind or "", no), set()).add(user)
+    expected = set()
+    for one in users:
+        shared = sorted((-len(users[one] & users[other]), other) for other in users if other != one and users[one] & users[other])
+        expected |= {(one, rank, other, -n) for rank, (n, other) in enumerate(shared[:4], 1)}
+    key = lambda kind, no: (kind is not None, kind or "", no)
+    assert {(key(*r[:2]), r[2], key(*r[3:5]), r[5]) for r in related.collect()} == expected
+    assert "explode(_b" not in related._jdf.queryExecution().optimizedPlan().toString()
