@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.config import DAY_MS
+from tallyweave.config import DAY_MS, scratch_path
 
 # The event types that have a share of their own in a behaviour profile; all others have one in common.
 KNOWN_EVENT_TYPES = ("view", "click", "scroll", "share", "like", "comment", "purchase", "drag")
@@ -69,7 +69,8 @@ FEATURE_COLUMNS = tuple(f"share_{t}" for t in KNOWN_EVENT_TYPES) + ("share_other
 def fit_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 30):
     """Fit the behaviour segmentation; returns (fitted pipeline, per-user features).
 
-    Features are standardised so volume and mix weigh alike; k-means runs in Spark ML.
+    Features are standardised so volume and mix weigh alike; k-means runs in Spark ML. The features are
+    stored in the scratch folder, as scaling, clustering and scoring each read them.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -77,9 +78,11 @@ def fit_segments(events: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 3
 
     # A fixed layout (hash by user, sorted within each partition) makes the seeded k-means
     # initialisation see the same rows in the same order on every run, so segments are stable.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    features = (user_activity_features(events).repartition(partitions, "user_id")
-                .sortWithinPartitions("user_id"))
+    spark = events.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = scratch_path(spark, "user-features")
+    user_activity_features(events).write.parquet(stored)
+    features = spark.read.parquet(stored).repartition(partitions, "user_id").sortWithinPartitions("user_id")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

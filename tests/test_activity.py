@@ -82,6 +82,12 @@ def test_forecast_learns_from_subjects_of_the_same_size(spark):
     assert got == {1: 2 * 7 / 28, 2: 0.5, 3: 0.5}
 
 
+def test_segments_read_the_events_once(spark):
+    source = tables("sf0.001") + "/activity_events.parquet"
+    _, features = models.fit_segments(ev.event_rows(spark.read.parquet(source)), k=2)
+    assert features.inputFiles() and not any("activity_events" in name for name in features.inputFiles())
+
+
 def test_segments_are_nearest_centres(spark):
     from pyspark.ml.functions import vector_to_array
 
