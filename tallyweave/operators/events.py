@@ -179,21 +179,20 @@ def flatten_summary(summary: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- ordered lists
 
-def ordered_collect(df: DataFrame, keys, sort_cols, item: Column, chunk: Column, name: str) -> DataFrame:
-    """One sorted list of ``item`` per group of ``keys``, sorted by ``sort_cols``.
+def ordered_collect(df: DataFrame, keys, sort_cols, chunk: Column, name: str) -> DataFrame:
+    """One list per group of ``keys`` with structs of ``sort_cols``, sorted by them.
 
     ``chunk`` must be non-decreasing in the sort order (for example the UTC day of the first
     sort column). Each (group, chunk) list is sorted by its own task; the final step only
-    concatenates chunks in order, so no single task sorts a whole hot group.
+    concatenates chunks in order, so no single task sorts a whole hot group. The lists hold every
+    value once; callers put the items into shape afterwards.
     """
-    sort_struct = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(sort_cols)], item.alias("_item"))
     chunks = (df.withColumn("_chunk", chunk)
               .groupBy(*keys, "_chunk")
-              .agg(F.array_sort(F.collect_list(sort_struct)).alias("_items")))
+              .agg(F.sort_array(F.collect_list(F.struct(*sort_cols))).alias("_items")))
     return (chunks.groupBy(*keys)
-            .agg(F.array_sort(F.collect_list(F.struct("_chunk", "_items"))).alias("_chunks"))
-            .select(*keys, F.transform(F.flatten(F.transform("_chunks", lambda c: c["_items"])),
-                                       lambda x: x["_item"]).alias(name)))
+            .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_items"))).alias("_chunks"))
+            .select(*keys, F.flatten(F.col("_chunks._items")).alias(name)))
 
 
 def _day(ts: str) -> Column:
@@ -202,22 +201,23 @@ def _day(ts: str) -> Column:
 
 def group_events_by_city(events: DataFrame) -> DataFrame:
     """Every event of a city in one list, sorted by time, id, user, action and subject."""
-    item = F.struct(F.col("event_id").alias("id"), F.col("user_id").alias("userId"), "city",
-                    F.col("event_type").alias("eventType"), F.col("event_ts").alias("timestamp"),
-                    F.struct(F.col("subject_type").alias("type"), F.col("subject_id").alias("id")).alias("eventSubject"))
-    return ordered_collect(events, ["city"],
-                           ["event_ts", "event_id", "user_id", "event_type", "subject_type", "subject_id"],
-                           item, _day("event_ts"), "events")
+    lists = ordered_collect(events, ["city"],
+                            ["event_ts", "event_id", "user_id", "event_type", "subject_type", "subject_id"],
+                            _day("event_ts"), "events")
+    return lists.select("city", F.transform("events", lambda e: F.struct(
+        e["event_id"].alias("id"), e["user_id"].alias("userId"), F.col("city"), e["event_type"].alias("eventType"),
+        e["event_ts"].alias("timestamp"),
+        F.struct(e["subject_type"].alias("type"), e["subject_id"].alias("id")).alias("eventSubject"))).alias("events"))
 
 
 def group_events_by_subject(events: DataFrame) -> DataFrame:
     """A city's events per subject, sorted by time, id, user and action."""
-    item = F.struct(F.col("event_id").alias("id"), F.col("user_id").alias("userId"),
-                    F.col("event_ts").alias("timestamp"), F.col("event_type").alias("eventType"))
-    out = ordered_collect(events, ["city", "subject_type", "subject_id"],
-                          ["event_ts", "event_id", "user_id", "event_type"], item, _day("event_ts"), "events")
-    return out.select("city", F.struct(F.col("subject_type").alias("type"),
-                                       F.col("subject_id").alias("id")).alias("eventSubject"), "events")
+    lists = ordered_collect(events, ["city", "subject_type", "subject_id"],
+                            ["event_ts", "event_id", "user_id", "event_type"], _day("event_ts"), "events")
+    return lists.select("city", F.struct(F.col("subject_type").alias("type"), F.col("subject_id").alias("id")).alias("eventSubject"),
+                        F.transform("events", lambda e: F.struct(
+                            e["event_id"].alias("id"), e["user_id"].alias("userId"), e["event_ts"].alias("timestamp"),
+                            e["event_type"].alias("eventType"))).alias("events"))
 
 
 SUBJECTS_PER_BLOCK = 4096
@@ -263,11 +263,11 @@ def city_report(events: DataFrame) -> DataFrame:
                     F.lit(")\n"))
     per_subject = ordered_collect(events.withColumn("_line", line),
                                   ["city", "subject_type", "subject_id"],
-                                  ["event_ts", "event_id", "user_id", "event_type"],
-                                  F.col("_line"), _day("event_ts"), "lines")
+                                  ["event_ts", "event_id", "user_id", "event_type", "_line"],
+                                  _day("event_ts"), "lines")
     blocks = (per_subject.groupBy("city")
               .agg(F.array_sort(F.collect_list(F.struct("subject_type", "subject_id",
-                                                         F.array_join("lines", "").alias("body")))).alias("_blocks")))
+                                                         F.array_join("lines._line", "").alias("body")))).alias("_blocks")))
     numbered = F.transform("_blocks", lambda b, i: F.concat(
         F.lit("\t\t\tSubject#"), (i + 1).cast("string"), F.lit(" - EventSubject(type="), F.coalesce(b["subject_type"], F.lit("null")),
         F.lit(", id="), b["subject_id"].cast("string"), F.lit(")\n"), b["body"]))

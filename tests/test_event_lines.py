@@ -242,3 +242,14 @@ def test_a_pointer_file_is_replaced_in_one_step(spark, scratch):
         files.write_text_file(spark, f"{scratch}/CURRENT", text)
         assert files.read_text_file(spark, f"{scratch}/CURRENT") == text
     assert not files.exists(spark, f"{scratch}/CURRENT.tmp")
+
+
+def optimized_plan(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_a_large_city_is_put_together_from_single_values(spark):
+    row = "event_id string, city string, subject_type string, subject_id int, event_type string, user_id string, event_ts long"
+    events = spark.createDataFrame([("e1", "c", None, 1, "view", "u", 0), ("e2", "c", "", 1, "view", "u", 0)], row)
+    collected = [line for line in optimized_plan(ev.group_events_by_city(events)) if "collect_list" in line and "event_id#" in line]
+    assert [line.count("event_id#") for line in collected] == [1]  # every value is shuffled once
