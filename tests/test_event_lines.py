@@ -253,3 +253,7 @@ def test_a_large_city_is_put_together_from_single_values(spark):
     events = spark.createDataFrame([("e1", "c", None, 1, "view", "u", 0), ("e2", "c", "", 1, "view", "u", 0)], row)
     collected = [line for line in optimized_plan(ev.group_events_by_city(events)) if "collect_list" in line and "event_id#" in line]
     assert [line.count("event_id#") for line in collected] == [1]  # every value is shuffled once
+    report = ev.city_report(events)
+    assert "lambda" not in optimized_plan(report)[0]  # the last step joins finished pieces and builds no others
+    subjects = [line.strip() for line in report.first().text.splitlines() if "Subject#" in line]
+    assert subjects == ["Subject#1 - EventSubject(type=null, id=1)", "Subject#2 - EventSubject(type=, id=1)"]
