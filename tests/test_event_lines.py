@@ -257,3 +257,8 @@ def test_a_large_city_is_put_together_from_single_values(spark):
     assert "lambda" not in optimized_plan(report)[0]  # the last step joins finished pieces and builds no others
     subjects = [line.strip() for line in report.first().text.splitlines() if "Subject#" in line]
     assert subjects == ["Subject#1 - EventSubject(type=null, id=1)", "Subject#2 - EventSubject(type=, id=1)"]
+
+
+def test_daily_statistics_read_each_day_by_position(spark):
+    events = ev.event_rows(spark.read.parquet(f"{tables('sf0.001')}/activity_events.parquet"))
+    assert not any("filter(_hist" in line for line in optimized_plan(ej.daily_statistics(events, 1_736_294_400_000, 1_743_465_600_000)))
