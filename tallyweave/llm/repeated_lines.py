@@ -9,7 +9,6 @@ Of every group of lines that such links connect, only the first occurrence stays
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,16 +19,23 @@ import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from tallyweave.llm.common import connected_groups, with_equal_neighbour, written
-from tallyweave.llm.runs import run_hashes, word_hashes
+from tallyweave.llm.common import connected_groups, written
+from tallyweave.llm.runs import SPREAD, run_hashes, span_hashes
 
 SIMILARITY = 0.8
 RUN_WORDS = 3
 MISS_CHANCE = 1e-3
 
-WORDS_AT_A_TIME = 1 << 16
+LETTERS_AT_A_TIME = 1 << 19
+RUNS_AT_A_TIME = 1 << 20
+RUNS_IN_A_LINE, RUNS_IN_A_PART = 16, 1 << 17  # about
+COMPARED = 64
+LINES_TO_REMEMBER = 1 << 18
+
+# How a run travels: its hash within its part, the line's id, the words before it, and the line's number of
+# words and their sketch.
+PACKED = np.dtype([("run", "<u4"), ("id", "<i8"), ("at", "<u4"), ("words", "<u4"), ("sketch", "<i8")])
 
 # What becomes of each byte of a lower-cased text: line breaks, digits, letters and all bytes of characters
 # outside ASCII stay.
@@ -37,61 +43,73 @@ PLAIN_BYTES = bytes(b if chr(b) in "\n0123456789" or chr(b).isalpha() or b > 127
 OTHER_DIGIT, OTHER_MARK = regex.compile(r"[^\x00-\x7F\P{Nd}]"), regex.compile(r"[^\x00-\x7F\p{L}\p{M}\p{N}]+")
 
 
-def plain_lines(text: str) -> list[bytes]:
-    """The text's lines with their letters in lower case and spaces for all but letters and digits."""
+def plain_text(text: str) -> bytes:
+    """The text with its letters in lower case and spaces for all but letters, digits and line breaks."""
     text = text.lower()
     if not text.isascii():
         text = OTHER_MARK.sub(" ", OTHER_DIGIT.sub(lambda digit: str(unicodedata.decimal(digit[0], 0)), text))
-    return text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES).split(b"\n")
+    return text.encode("utf-8", "surrogatepass").translate(PLAIN_BYTES)
+
+
+def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``text, line, sizes, hashes``: all lines with a word, their numbers of words, and the words' hashes."""
+    plain = [plain_text(text) for text in texts]
+    data = b"\n".join([b"", *plain, b" " * 8])
+    letters = np.frombuffer(data, np.uint8)
+    gaps = letters <= 32
+    edges = np.flatnonzero(gaps[1:] != gaps[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sizes = np.diff(np.searchsorted(starts, np.flatnonzero(letters == 10)))
+    lines = np.array([text.count(b"\n") + 1 for text in plain])
+    text = np.repeat(np.arange(len(texts)), lines)
+    line = np.arange(len(sizes)) - np.repeat(np.cumsum(lines) - lines, lines)
+    used = sizes > 0
+    return text[used], line[used], sizes[used], span_hashes(data, starts, ends)
 
 
 @lru_cache(1 << 16)
 def run_counts(words: int, similarity: float) -> dict[int, int]:
     """How many runs a line of so many words is filed under, by the length of the runs.
 
-    An edit breaks no more runs than a run has words, so the longer of two similar lines keeps at least
-    ``kept`` of its own. In any order of all runs, the first one kept comes after the broken ones at the
-    latest. In a random order it comes much earlier in long lines, which need fewer for ``MISS_CHANCE``.
+    An edit breaks no more runs than a run has words, so two similar lines share at least ``kept`` runs.
+    They meet at the smallest of these, unless so many broken runs of one of them are smaller still. The
+    chance of that falls with every run that is filed, to zero when there are more of them than broken ones.
     """
     counts: dict[int, int] = {}
     for longer in range(words, int(words / similarity + 1e-9) + 1):
         edits = int(longer * (1 - similarity) + 1e-9)
         if edits:  # else only equal lines are similar
             length = max(1, min(RUN_WORDS, longer // (edits + 1)))
-            kept = max(1, longer - length + 1 - length * edits)
-            chance = kept / (kept + 2 * length * edits)
-            count = min(words - length + 2 - kept, math.ceil(math.log(MISS_CHANCE) / math.log(1 - chance)))
+            runs = longer - length + 1
+            kept = max(1, runs - length * edits)
+            count, missed = 0, 2.0  # once for either line
+            while missed > MISS_CHANCE:
+                missed *= (runs - kept - count) / (runs - count)
+                count += 1
+            count = min(words - length + 2 - kept, count)
             counts[length] = max(counts.get(length, 0), count)
     return counts
 
 
-def filed_runs(lines: list[list[bytes]], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def filed_runs(sizes: np.ndarray, hashes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``line, run, at``: the runs with the smallest hashes of each line, and the words before them."""
-    sizes = np.array([len(words) for words in lines])
-    hashes = word_hashes([word for words in lines for word in words])
-    owners, starts = np.repeat(np.arange(len(lines)), sizes), np.cumsum(sizes) - sizes
+    owners, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
     wanted = [run_counts(size, similarity) for size in sizes.tolist()]
+    bits = np.uint64(64 - len(sizes).bit_length())  # the line's number leaves so many for the hash
     found = []
     for length in sorted({length for counts in wanted for length in counts}):
         limits = np.array([counts.get(length, 0) for counts in wanted])
         runs = run_hashes(hashes, length)
         at = np.flatnonzero((owners[:len(runs)] == owners[length - 1:]) & (limits[owners[:len(runs)]] > 0))
-        at = at[np.lexsort((runs[at], owners[at]))]  # equal runs stay in the order of the line
-        new = np.ones(len(at), bool)
-        new[1:] = (runs[at[1:]] != runs[at[:-1]]) | (owners[at[1:]] != owners[at[:-1]])
-        at = at[new]
+        keys = (owners[at].astype(np.uint64) << bits) | (runs[at] >> (np.uint64(64) - bits))
+        order = np.argsort(keys)
+        keys, at = keys[order], at[order]
+        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        at = np.minimum.reduceat(at, new) if len(new) else at  # the first of equal runs
         line = owners[at]
         at = at[np.arange(len(at)) - np.searchsorted(line, line) < limits[line]]
-        found.append((owners[at], runs[at].view(np.int64), at - starts[owners[at]]))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64),) * 3
-
-
-@F.arrow_udf(StringType())
-def coded_words(lines: pa.Array) -> pa.Array:
-    """Each line with one character for each word, chosen by the word's hash."""
-    hashes = (word_hashes(plain_lines(line)[0].split()) for line in lines.to_pylist())
-    return pa.array([(h % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2").tobytes().decode("utf-16-le")
-                     for h in hashes], pa.string())
+        found.append((owners[at], runs[at], at - starts[owners[at]]))
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
 def close_texts(a: Column, b: Column, similarity: float) -> Column:
@@ -104,53 +122,157 @@ def close_texts(a: Column, b: Column, similarity: float) -> Column:
     return F.when(within(F.least(allowed, F.lit(8))), True).otherwise((allowed > 8) & within(allowed))
 
 
-def _from_lines(docs: DataFrame, described, schema: str) -> DataFrame:
-    """Hand the ``doc_id``, number and words of all lines with a letter or digit to ``described``, many at a time."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The ids and texts of the documents, some at a time."""
+    ids, texts, held = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids.append(doc_id)
+            texts.append(text.as_py())
+            held += len(texts[-1])
+            if held >= LETTERS_AT_A_TIME:
+                yield np.array(ids), texts
+                ids, texts, held = [], [], 0
+    if ids:
+        yield np.array(ids), texts
+
+
+def _with_text(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+
+
+def _digests(sizes: np.ndarray, hashes: np.ndarray) -> list[bytes]:
+    data, ends = hashes.tobytes(), 8 * np.cumsum(sizes)
+    return [xxhash.xxh3_128_digest(data[start:end]) for start, end in zip((ends - 8 * sizes).tolist(), ends.tolist())]
+
+
+def _new_lines(texts: list[str], seen: set[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``ids, sizes, hashes`` of the lines that are not in ``seen`` yet; an id is the first half of a digest."""
+    _, _, sizes, hashes = line_words(texts)
+    digests = _digests(sizes, hashes)
+    new = np.array([digest not in seen and not seen.add(digest) for digest in digests], bool)
+    ids = np.frombuffer(b"".join(digest[:8] for digest in digests), ">i8").astype(np.int64)
+    return ids[new], sizes[new], hashes[np.repeat(new, sizes)]
+
+
+def sketches(sizes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """64 bits for each line, of which every word flips one: an edit changes two at most."""
+    bits = np.uint64(1) << (hashes >> np.uint64(58))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int64) if len(sizes) else np.zeros(0, np.int64)
+
+
+def coded_lines(docs: DataFrame) -> DataFrame:
+    """``id, words``: each line with two bytes for each word, chosen by the word's hash."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for number, line in enumerate(plain_lines(text.as_py())):
-                    if words := line.split():
-                        found.append((doc_id, number, words))
-                        held += len(words)
-                        if held >= WORDS_AT_A_TIME:
-                            yield described(*zip(*found))
-                            found, held = [], 0
-        if found:
-            yield described(*zip(*found))
+        seen: set[bytes] = set()
+        for _, texts in _pieces(batches):
+            ids, sizes, hashes = _new_lines(texts, seen)
+            words = (hashes % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2").tobytes()
+            cuts = np.concatenate([[0], np.cumsum(2 * sizes)]).tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([words[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                                             ["id", "words"])
+            if len(seen) > LINES_TO_REMEMBER:
+                seen.clear()
+
+    return _with_text(docs).mapInArrow(read, "id long, words binary")
+
 
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInArrow(read, schema)
+def with_wide_sketches(lines: DataFrame) -> DataFrame:
+    """``id, text, size, wide``: the coded words as text, their number, and a sketch of eight times 64 bits."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").to_pylist()
+            codes, sizes = np.frombuffer(b"".join(words), "<u2"), np.array([len(w) // 2 for w in words], np.int32)
+            wide = np.zeros(8 * len(words), np.uint64)
+            place = np.repeat(8 * np.arange(len(words)), sizes) + (codes >> 6 & 7)
+            np.bitwise_xor.at(wide, place, np.uint64(1) << (codes & 63).astype(np.uint64))
+            ends = pa.array(np.arange(0, len(wide) + 1, 8, np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([w.decode("utf-16-le") for w in words], pa.string()), pa.array(sizes),
+                 pa.ListArray.from_arrays(ends, pa.array(wide.view(np.int64)))], ["id", "text", "size", "wide"])
 
-def _digests(lines: list[list[bytes]]) -> list[bytes]:
-    return [xxhash.xxh3_128_digest(b" ".join(words)) for words in lines]
+    return lines.select("id", "words").mapInArrow(read, "id long, text string, size int, wide array<long>")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line, digest`` for every line with a letter or digit; ``line`` counts from 0."""
 
-    def described(doc_ids, numbers, lines) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc_ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(_digests(lines), pa.binary())],
-            ["doc_id", "line", "digest"])
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _pieces(batches):
+            text, line, sizes, hashes = line_words(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text], pa.int64()), pa.array(line.astype(np.int32)),
+                                              pa.array(_digests(sizes, hashes), pa.binary())], ["doc_id", "line", "digest"])
+
+    return _with_text(docs).mapInArrow(read, "doc_id long, line int, digest binary")
 
-    return _from_lines(docs, described, "doc_id long, line int, digest binary")
 
+def packed_runs(docs: DataFrame, parts: int, similarity: float) -> DataFrame:
+    """``part, runs``: the runs that lines are filed under, many in a value; equal runs are in the same part."""
 
-def line_runs(docs: DataFrame, similarity: float) -> DataFrame:
-    """``run, id, at, words``: the runs that lines are filed under; ``id`` is the first half of the line's digest."""
+    def pack(found: list[np.ndarray]) -> pa.RecordBatch:
+        part, rows = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(part, kind="stable")
+        part, rows = part[order], rows[order]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+        # All first bytes, then all second ones and so on, as the upper bytes of small numbers are zeros.
+        runs = [rows[a:b].view(np.uint8).reshape(b - a, -1).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]].astype(np.int32)), pa.array(runs, pa.binary())],
+                                          ["part", "runs"])
 
-    def described(doc_ids, numbers, lines) -> pa.RecordBatch:
-        lines = list({digest: words for digest, words in zip(_digests(lines), lines)}.items())
-        ids = np.frombuffer(b"".join(digest[:8] for digest, _ in lines), ">i8").astype(np.int64)
-        sizes = np.array([len(words) for _, words in lines], np.int32)
-        line, run, at = filed_runs([words for _, words in lines], similarity)
-        return pa.RecordBatch.from_arrays([pa.array(run), pa.array(ids[line]), pa.array(at.astype(np.int32)),
-                                           pa.array(sizes[line])], ["run", "id", "at", "words"])
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, seen, held = [], set(), 0
+        for _, texts in _pieces(batches):
+            ids, sizes, hashes = _new_lines(texts, seen)
+            line, run, at = filed_runs(sizes, hashes, similarity)
+            rows = np.empty(len(line), PACKED)
+            run = run * SPREAD  # the smallest hashes, spread evenly again
+            rows["run"], rows["id"], rows["at"], rows["words"] = run >> np.uint64(32), ids[line], at, sizes[line]
+            rows["sketch"] = sketches(sizes, hashes)[line]
+            found.append((((run & np.uint64(0xFFFFFFFF)) % np.uint64(parts)).astype(np.int64), rows))
+            held += len(rows)
+            if held >= RUNS_AT_A_TIME:
+                yield pack(found)
+                found, seen, held = [], set(), 0
+        if held:
+            yield pack(found)
+
+    return _with_text(docs).mapInArrow(read, "part int, runs binary")
+
+
+def shared_runs(packed: DataFrame, similarity: float) -> DataFrame:
+    """``run, id, at, words, sketch``: the runs that a line which may be similar has at about the same place.
+
+    Each line is compared with the next few that have the run. A run with more lines at one place stays in all.
+    """
 
-    return _from_lines(docs, described, "run long, id long, at int, words int")
+    def compare(part: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.ascontiguousarray(np.frombuffer(runs, np.uint8).reshape(PACKED.itemsize, -1).T).view(PACKED)[:, 0]
+                               for runs in part.column("runs").to_pylist()])
+        place = (rows["run"].astype(np.uint64) << np.uint64(32)) | rows["at"]
+        order = np.lexsort((rows["id"], place))
+        rows, place = rows[order], place[order]
+        new = np.concatenate([[True], (place[1:] != place[:-1]) | (rows["id"][1:] != rows["id"][:-1])])
+        rows = rows[new]
+        run, ids, at, words = rows["run"], rows["id"], rows["at"].astype(np.int64), rows["words"].astype(np.int64)
+        stays, a = np.zeros(len(rows), bool), np.arange(len(rows))
+        for step in range(1, COMPARED + 1):
+            a = a[a < len(rows) - step]
+            a = a[(run[a] == run[a + step]) & (at[a + step] - at[a] <= words[a] * (1 / similarity - 1) + 1e-9)]
+            b = a + step
+            before, longer = at[b] - at[a], words[b] - words[a]
+            allowed = np.floor(np.maximum(words[a], words[b]) * (1 - similarity) + 1e-9)
+            flipped = np.bitwise_count((rows["sketch"][a] ^ rows["sketch"][b]).view(np.uint64))
+            near = (before + np.abs(longer - before) <= allowed) & (flipped <= 2 * allowed) & (ids[a] != ids[b])
+            stays[a[near]] = stays[b[near]] = True
+        stays |= np.isin(run, run[a])
+        number = part.column("part")[0].as_py()
+        return pa.table({"run": (np.int64(number) << 32) | run[stays].astype(np.int64), "id": ids[stays].astype(np.int64),
+                         "at": at[stays].astype(np.int32), "words": words[stays].astype(np.int32),
+                         "sketch": rows["sketch"][stays]})
+
+    return packed.groupBy("part").applyInArrow(compare, "run long, id long, at int, words int, sketch long")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -184,28 +306,31 @@ def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float) -> Dat
     then only with lines that are still in other groups.
     """
 
-    def meeting(rows: DataFrame, others: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    def meeting(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
         before, longer = F.col("a.at") - F.col("b.at"), F.col("a.words") - F.col("b.words")
         moved = F.abs(before) + F.abs(longer - before)  # words that were added or dropped on both sides of the run
-        near = moved <= F.greatest("a.words", "b.words") * (1 - similarity) + 1e-9
-        return rows.alias("a").join(others.alias("b"), (F.col("a.run") == F.col("b.run")) & condition & near, how)
+        allowed = F.floor(F.greatest("a.words", "b.words") * (1 - similarity) + 1e-9)
+        near = (moved <= allowed) & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= 2 * allowed)
+        return rows.alias("a").join(others.alias("b"), (F.col("a.run") == F.col("b.run")) & condition & near)
 
     def linked(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+        for side in "ab":  # most pairs of long lines go here, before their texts are fetched
+            pairs = pairs.join(texts.select(F.col("id").alias(side), F.struct("size", "wide").alias(f"line_{side}")), side)
+        flipped = sum(F.bit_count(F.get("line_a.wide", F.lit(i)).bitwiseXOR(F.get("line_b.wide", F.lit(i)))) for i in range(8))
+        allowed = F.floor(F.greatest("line_a.size", "line_b.size") * (1 - similarity) + 1e-9)
+        pairs = pairs.where(flipped <= 2 * allowed).select("a", "b")
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # few rows, much work
         return both.where(close_texts(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b")
 
-    shared = written(with_equal_neighbour(line_runs(docs, similarity), "run", "id").distinct(), "shared-runs")
-    runs = written(meeting(shared, shared, F.col("a.id") != F.col("b.id"), "left_semi"), "paired-runs")
-    wanted = (runs.select("id").distinct().join(distinct, "id").groupBy("first.doc_id")
-              .agg(F.collect_list(F.struct("id", "first.line")).alias("wanted")))
-    texts = written(docs.select("doc_id", "text").join(wanted, "doc_id").select("text", F.inline("wanted")).select(
-        "id", coded_words(F.get(F.split("text", "\n"), F.col("line"))).alias("text")).dropDuplicates(["id"]),
-        "line-texts")
+    parts = 1 + distinct.count() * RUNS_IN_A_LINE // RUNS_IN_A_PART
+    runs = written(shared_runs(packed_runs(docs, parts, similarity), similarity), "shared-runs")
+    texts = written(with_wide_sketches(coded_lines(docs).join(runs.select("id").distinct(), "id", "left_semi")
+                                       .dropDuplicates(["id"])), "line-texts")
 
-    leaders = runs.groupBy("run").agg(F.min(F.struct("id", "at", "words")).alias("lead")).select("run", "lead.*")
+    leaders = runs.groupBy("run").agg(F.min(F.struct("id", "at", "words", "sketch")).alias("lead")).select("run", "lead.*")
     spokes = written(linked(meeting(runs, leaders, F.col("a.id") > F.col("b.id"))), "line-links")
     runs = runs.join(connected_groups(docs.sparkSession, spokes), "id", "left")
     runs = written(runs.withColumn("group", F.coalesce("component_id", "id")).drop("component_id"), "line-groups")

@@ -308,6 +308,16 @@ def test_lines_match_all_pairs(spark):
     assert len(close) > 50 and found == {i: first for i, first in groups.items() if i != first}
 
 
+def test_only_runs_of_like_lines_are_compared(spark):
+    like = prose(5, 30)
+    texts = [f"{prose(3000 + i, 15)} a phrase that many lines share {prose(4000 + i, 15)}" for i in range(40)]
+    docs = documents(spark, [*texts, like, f"{like} more"])
+    packed = repeated_lines.packed_runs(docs, 3, 0.8)
+    lines = {r.id for r in repeated_lines.shared_runs(packed, 0.8).collect()}
+    assert len(lines) == 2
+    assert {(r.doc_id, r.kept_doc_id) for r in repeated_lines.repeated_lines(docs).collect()} == {(41, 40)}
+
+
 def word_edits(a, b):
     """The edit distance of two lists of words, row by row."""
     row = list(range(len(b) + 1))
