@@ -9,10 +9,12 @@ dictionary is stored beside the blocks, and every block names it by its hash.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,85 +35,94 @@ DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_TEXT_CHARS = 4096
 REMEMBERED_BYTES = 96 << 20
 PIECE_BYTES = 200  # what a remembered piece takes beside its characters
-MARKS = ".,;:!?"
 
 # Byte-level vocabularies write a byte that has no visible Latin-1 character as one from U+0100 on, in order.
 HIDDEN_BYTES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-SPACE = chr(HIDDEN_BYTES[32])
+WRITTEN_BYTES = "".join(chr(HIDDEN_BYTES.get(byte, byte)) for byte in range(256))
 
 BLOCK_SCHEMA = ("part int, block int, first_doc_id long, last_doc_id long, doc_ids array<long>, "
                 "token_counts array<long>, offsets array<long>, dictionary_hash long, payload binary")
 
 
+def _serialized(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+
+class Pieces(dict[str, bytes]):
+    """The serialized ids of pieces that follow a space, or begin with a line break instead.
+
+    A piece is encoded when it is first looked up. Letters only are one unit of the vocabulary's
+    merges. Marks after them are encoded apart and remembered behind a space, which no piece has.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.tokenize, self.held = tokenizer, tokenizer.model.tokenize, 0
+        self.id_bytes = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size() + 1)]
+        self.line_break, = _serialized(tokenizer, ["\n"])
+
+    def _letters(self, letters: str) -> bytes:
+        written = codecs.charmap_decode(letters.encode(), "strict", WRITTEN_BYTES)[0]
+        id_bytes = self.id_bytes
+        return b"".join([id_bytes[token.id] for token in self.tokenize(written)])
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(string.punctuation)
+        if piece.isalpha():
+            ids = self._letters(" " + piece)
+        elif word[:1] == "\n" and word[1:].isalpha() and word == piece:
+            ids = self.line_break + self._letters(word[1:])
+        elif word != piece and word.lstrip("\n").isalpha():
+            ids = self[word] + self[" " + piece[len(word):]]
+        else:
+            ids, = _serialized(self.tokenizer, [piece[1:] if piece[:1] == " " else piece if piece[:1] == "\n" else " " + piece])
+        self[piece] = ids
+        self.held += len(piece) + PIECE_BYTES
+        return ids
+
+    def clear(self) -> None:
+        super().clear()
+        self.held = 0
+
+
 class Encoder:
     """Turns texts into serialized token ids (little-endian unsigned 32-bit integers).
 
     A byte-level tokenizer never joins a word with the space after it. So a text may be encoded in
-    pieces that start at single spaces, and the ids of pieces that recur are remembered. Texts with
-    runs of white space, and tokenizers of other kinds, are encoded as a whole.
+    pieces that start at single spaces, and the ids of pieces that recur are remembered. Texts whose
+    white space may form longer units, and tokenizers of other kinds, are encoded as a whole.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         config = json.loads(tokenizer_json)
-        splitter = config.get("pre_tokenizer") or {}
+        splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens", [])
         self.by_piece = (config.get("normalizer") is None and config.get("post_processor") is None
                          and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                          and not splitter.get("add_prefix_space")
-                         and not any(" " in t["content"] or t.get("lstrip") or t.get("rstrip") or t.get("single_word")
-                                     for t in config.get("added_tokens", [])))
-        self.pieces: dict[str, bytes] = {}
-        self.held = 0
-        self.id_bytes = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size() + 1)]
-        self.line_break, = self._encode(["\n"])
-        self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _remember(self, pieces: list[str]) -> None:
-        """Encode pieces that follow a space, or begin with a line break instead.
-
-        A piece of letters only is one unit of the vocabulary's merges, and so is a mark after it.
-        """
-        tokenize, id_bytes, others = self.tokenizer.model.tokenize, self.id_bytes, []
-        for piece in pieces:
-            mark = piece[-1:] if piece[-1:] in self.marks else ""
-            start = piece[:1] == "\n"
-            word = piece[start:len(piece) - len(mark)]
-            if not word.isalpha():
-                others.append(piece)
-                continue
-            ids = None if start else self.pieces.get(word)
-            if ids is None:
-                written = ("" if start else SPACE) + (word if word.isascii() else word.encode().decode("latin-1").translate(HIDDEN_BYTES))
-                ids = b"".join([id_bytes[token.id] for token in tokenize(written)])
-                if start:
-                    ids = self.line_break + ids
-                else:
-                    self.pieces[word] = ids
-            if mark or start:
-                self.pieces[piece] = ids + self.marks.get(mark, b"")
-        self.pieces.update(zip(others, self._encode([p if p[:1] == "\n" else " " + p for p in others])))
+                         and not any(" " in t["content"] or t["content"][:1].isalpha() or t.get("lstrip")
+                                     or t.get("rstrip") or t.get("single_word") for t in added))
+        # White space is one unit up to its last character, or to its end where no word follows.
+        self.long_gap = re.compile("|".join([r"\s\s(?:\s|\Z", *(re.escape(t["content"]) for t in added)]) + ")")
+        self.pieces = Pieces(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The serialized ids of every text."""
-        split = [t.replace("\n", " \n").split(" ") if self.by_piece and not re.search(r"\s\s", t) else None for t in texts]
-        whole = iter(self._encode([t for t, pieces in zip(texts, split) if pieces is None]))
-        if self.held > REMEMBERED_BYTES:
+        if self.pieces.held > REMEMBERED_BYTES:
             self.forget()
-        known = [p and [*map(self.pieces.get, p[1:])] for p in split]
-        new = {piece for p, ids in zip(split, known) if p for piece, i in zip(p[1:], ids) if i is None}
-        self._remember(list(new))
-        self.held += sum(map(len, new)) + PIECE_BYTES * len(new)
-        first = iter(self._encode([p[0] for p in split if p]))
-        ids_of = self.pieces.__getitem__
-        return [next(whole) if p is None else next(first) + b"".join(map(ids_of, p[1:])) for p in split]
+        ids_of, starts, rests = self.pieces.__getitem__, [], []
+        for text in texts:
+            pieces = iter([text])
+            if self.by_piece and not self.long_gap.search(text):
+                pieces = iter(text.replace("\n", " \n").split(" "))
+            starts.append(next(pieces))  # no space before it
+            rests.append(b"".join(map(ids_of, pieces)))
+        return [start + rest for start, rest in zip(_serialized(self.tokenizer, starts), rests)]
 
     def forget(self) -> None:
         """Free the remembered pieces."""
-        self.pieces, self.held = {}, 0
+        self.pieces.clear()
 
 
 @functools.lru_cache(maxsize=1)

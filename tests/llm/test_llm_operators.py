@@ -202,6 +202,18 @@ def test_token_files_round_trip(spark, scratch):
     assert token_files.read_token_ids(spark, f"{scratch}/files", 4) == []
 
 
+def test_texts_with_paragraphs_are_encoded_by_piece():
+    definition = queries.read_tokenizer()
+    encoder, tokenizer = token_files.Encoder(definition), Tokenizer.from_str(definition)
+    encoder.encode(["One paragraph.\n\nAnd  another one!!"])
+    assert {"paragraph", "another", "one!!"} <= encoder.pieces.keys()
+    parts = ["a", " été", "12", "...", "'s", " ", " ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "<|endoftext|>", "x,", "中文", "\n\n\n"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]  # made-up mixtures of words and gaps
+    plain = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == plain
+
+
 # --- Nearest neighbours
 
 def test_nearest_neighbours(spark):
