@@ -32,6 +32,7 @@ RUNS_AT_A_TIME = 1 << 20
 RUNS_IN_A_LINE, RUNS_IN_A_PART = 16, 1 << 17  # about
 COMPARED = 64
 LINES_TO_REMEMBER = 1 << 18
+WIDE = ["wide_0", "wide_1", "wide_2", "wide_3"]
 
 # How a run travels: its hash within its part, the line's id, the words before it, and the line's number of
 # words and their sketch.
@@ -179,21 +180,20 @@ def coded_lines(docs: DataFrame) -> DataFrame:
 
 
 def with_wide_sketches(lines: DataFrame) -> DataFrame:
-    """``id, text, size, wide``: the coded words as text, their number, and a sketch of eight times 64 bits."""
+    """``id, text`` and a sketch of 64 bits in each column of ``WIDE``; the text has a letter for each coded word."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch.column("words").to_pylist()
             codes, sizes = np.frombuffer(b"".join(words), "<u2"), np.array([len(w) // 2 for w in words], np.int32)
-            wide = np.zeros(8 * len(words), np.uint64)
-            place = np.repeat(8 * np.arange(len(words)), sizes) + (codes >> 6 & 7)
+            wide = np.zeros(len(WIDE) * len(words), np.uint64)
+            place = np.repeat(np.arange(len(words)), sizes) + len(words) * (codes >> 6 & len(WIDE) - 1).astype(np.int64)
             np.bitwise_xor.at(wide, place, np.uint64(1) << (codes & 63).astype(np.uint64))
-            ends = pa.array(np.arange(0, len(wide) + 1, 8, np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([w.decode("utf-16-le") for w in words], pa.string()), pa.array(sizes),
-                 pa.ListArray.from_arrays(ends, pa.array(wide.view(np.int64)))], ["id", "text", "size", "wide"])
+            texts = pa.array([w.decode("utf-16-le") for w in words], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), texts, *map(pa.array, wide.view(np.int64).reshape(len(WIDE), -1))],
+                                             ["id", "text", *WIDE])
 
-    return lines.select("id", "words").mapInArrow(read, "id long, text string, size int, wide array<long>")
+    return lines.select("id", "words").mapInArrow(read, ", ".join(["id long, text string", *(f"{w} long" for w in WIDE)]))
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def packed_runs(docs: DataFrame, parts: int, similarity: float) -> DataFrame:
 
 
 def shared_runs(packed: DataFrame, similarity: float) -> DataFrame:
-    """``run, id, at, words, sketch``: the runs that a line which may be similar has at about the same place.
+    """``run, id, at, words``: the runs that a line which may be similar has at about the same place.
 
     Each line is compared with the next few that have the run. A run with more lines at one place stays in all.
     """
@@ -264,15 +264,29 @@ def shared_runs(packed: DataFrame, similarity: float) -> DataFrame:
             before, longer = at[b] - at[a], words[b] - words[a]
             allowed = np.floor(np.maximum(words[a], words[b]) * (1 - similarity) + 1e-9)
             flipped = np.bitwise_count((rows["sketch"][a] ^ rows["sketch"][b]).view(np.uint64))
-            near = (before + np.abs(longer - before) <= allowed) & (flipped <= 2 * allowed) & (ids[a] != ids[b])
+            near = (before + np.abs(longer - before) <= allowed) & (flipped + np.abs(longer) <= 2 * allowed) & (ids[a] != ids[b])
             stays[a[near]] = stays[b[near]] = True
         stays |= np.isin(run, run[a])
         number = part.column("part")[0].as_py()
         return pa.table({"run": (np.int64(number) << 32) | run[stays].astype(np.int64), "id": ids[stays].astype(np.int64),
-                         "at": at[stays].astype(np.int32), "words": words[stays].astype(np.int32),
-                         "sketch": rows["sketch"][stays]})
+                         "at": at[stays].astype(np.int32), "words": words[stays].astype(np.int32)})
 
-    return packed.groupBy("part").applyInArrow(compare, "run long, id long, at int, words int, sketch long")
+    return packed.groupBy("part").applyInArrow(compare, "run long, id long, at int, words int")
+
+
+def meeting_lines(rows: DataFrame, others: DataFrame, condition: Column, similarity: float) -> DataFrame:
+    """``a, b``: the ids of lines that share a run at about the same place and nearly all bits of their wide sketches.
+
+    An edit changes two bits, or only one if it makes a line longer or shorter. Lines that merely have a phrase in
+    common differ in many more, so hardly any but similar lines meet, however many have the phrase.
+    """
+    before, longer = F.col("a.at") - F.col("b.at"), F.col("a.words") - F.col("b.words")
+    moved = F.abs(before) + F.abs(longer - before)  # words that were added or dropped on both sides of the run
+    allowed = F.floor(F.greatest("a.words", "b.words") * (1 - similarity) + 1e-9)
+    flipped = sum(F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in WIDE)
+    near = (moved <= allowed) & (flipped + F.abs(longer) <= 2 * allowed)
+    return (rows.alias("a").join(others.alias("b"), (F.col("a.run") == F.col("b.run")) & condition & near)
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -306,20 +320,8 @@ def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float) -> Dat
     then only with lines that are still in other groups.
     """
 
-    def meeting(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
-        before, longer = F.col("a.at") - F.col("b.at"), F.col("a.words") - F.col("b.words")
-        moved = F.abs(before) + F.abs(longer - before)  # words that were added or dropped on both sides of the run
-        allowed = F.floor(F.greatest("a.words", "b.words") * (1 - similarity) + 1e-9)
-        near = (moved <= allowed) & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= 2 * allowed)
-        return rows.alias("a").join(others.alias("b"), (F.col("a.run") == F.col("b.run")) & condition & near)
-
     def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
-        for side in "ab":  # most pairs of long lines go here, before their texts are fetched
-            pairs = pairs.join(texts.select(F.col("id").alias(side), F.struct("size", "wide").alias(f"line_{side}")), side)
-        flipped = sum(F.bit_count(F.get("line_a.wide", F.lit(i)).bitwiseXOR(F.get("line_b.wide", F.lit(i)))) for i in range(8))
-        allowed = F.floor(F.greatest("line_a.size", "line_b.size") * (1 - similarity) + 1e-9)
-        pairs = pairs.where(flipped <= 2 * allowed).select("a", "b")
+        pairs = pairs.distinct()
         both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
         both = both.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))  # few rows, much work
@@ -329,15 +331,16 @@ def _line_groups(docs: DataFrame, distinct: DataFrame, similarity: float) -> Dat
     runs = written(shared_runs(packed_runs(docs, parts, similarity), similarity), "shared-runs")
     texts = written(with_wide_sketches(coded_lines(docs).join(runs.select("id").distinct(), "id", "left_semi")
                                        .dropDuplicates(["id"])), "line-texts")
+    runs = written(runs.join(texts.select("id", *WIDE), "id"), "sketched-runs")
 
-    leaders = runs.groupBy("run").agg(F.min(F.struct("id", "at", "words", "sketch")).alias("lead")).select("run", "lead.*")
-    spokes = written(linked(meeting(runs, leaders, F.col("a.id") > F.col("b.id"))), "line-links")
-    runs = runs.join(connected_groups(docs.sparkSession, spokes), "id", "left")
-    runs = written(runs.withColumn("group", F.coalesce("component_id", "id")).drop("component_id"), "line-groups")
+    leaders = runs.groupBy("run").agg(F.min(F.struct("id", "at", "words", *WIDE)).alias("lead")).select("run", "lead.*")
+    spokes = written(linked(meeting_lines(runs, leaders, F.col("a.id") > F.col("b.id"), similarity)), "line-links")
+    groups = written(connected_groups(docs.sparkSession, spokes), "line-groups")
+    runs = runs.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
     mixed = runs.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     runs = runs.join(mixed, "run", "left_semi")
     apart = (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group"))
-    return connected_groups(docs.sparkSession, spokes.union(linked(meeting(runs, runs, apart))))
+    return connected_groups(docs.sparkSession, spokes.union(linked(meeting_lines(runs, runs, apart, similarity))))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

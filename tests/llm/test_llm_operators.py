@@ -330,6 +330,19 @@ def test_only_runs_of_like_lines_are_compared(spark):
     assert {(r.doc_id, r.kept_doc_id) for r in repeated_lines.repeated_lines(docs).collect()} == {(41, 40)}
 
 
+def test_long_lines_that_share_a_phrase_do_not_meet(spark):
+    phrase = prose(7, 30)
+    texts = [f"{prose(5000 + i, 60)} {phrase} {prose(6000 + i, 60)}" for i in range(70)]
+    docs = documents(spark, [*texts, f"{texts[0]} more"])
+    runs = repeated_lines.shared_runs(repeated_lines.packed_runs(docs, 3, 0.8), 0.8)
+    assert runs.select("id").distinct().count() > 60  # a small sketch can't tell long lines apart
+    sketches = repeated_lines.with_wide_sketches(repeated_lines.coded_lines(docs)).drop("text")
+    runs = runs.join(sketches, "id")
+    pairs = repeated_lines.meeting_lines(runs, runs, F.col("a.id") < F.col("b.id"), 0.8)
+    assert pairs.distinct().count() == 1
+    assert {(r.doc_id, r.kept_doc_id) for r in repeated_lines.repeated_lines(docs).collect()} == {(70, 0)}
+
+
 def word_edits(a, b):
     """The edit distance of two lists of words, row by row."""
     row = list(range(len(b) + 1))
